@@ -10,6 +10,10 @@ by a hot key, sends every row of the table (or of that key) to one task.
 3. the totals of earlier slices of the same group, from a table with one
    row per slice, added back by a join on (partition, group).
 
+The tagged slices are checkpointed to the shared checkpoint folder: the
+partition tag is physical, so every later read must see the same tags, and
+the checkpoint also cuts the lineage for retries.
+
 Positions are running counts; windowed counts are differences of running
 totals.  Both are exact and independent of the number of partitions.
 """
@@ -21,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.session import checkpoint_root
+
 _PID, _CUM, _TOT, _PRIOR = "_rt_pid", "_rt_cum", "_rt_tot", "_rt_prior"
 
 
@@ -46,7 +52,10 @@ def running_total(df: DataFrame, order: Sequence[Column], name: str,
     slice_keys = [_PID, *group]
     w = (Window.partitionBy(*slice_keys).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sliced = ranged.withColumn(_CUM, F.sum("_rt_val").over(w))
+    # The partition tag must be the same wherever it is read; checkpointing the
+    # tagged slices (into the shared checkpoint folder) fixes it once.
+    checkpoint_root(df.sparkSession)
+    sliced = ranged.withColumn(_CUM, F.sum("_rt_val").over(w)).checkpoint(eager=True)
     totals = sliced.groupBy(*slice_keys).agg(F.sum("_rt_val").alias(_TOT))
     prior_w = (Window.partitionBy(*group).orderBy(_PID)
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -66,3 +75,20 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
                   group: Sequence[str] = ()) -> DataFrame:
     """1-based place of each row in `order`, over the whole table or within `group`."""
     return running_total(df, order, name, None, group)
+
+
+def with_previous(df: DataFrame, order: Sequence[Column], group: Sequence[str],
+                  columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add the previous row's `columns` within `group` in `order` (NULL for the first row).
+
+    Equivalent to `lag` over a window partitioned by `group`, but joined on
+    (group, position) so that a hot group is not sent to one task.
+    """
+    ranked = with_position(df, order, "_wp_pos", group)
+    renamed = {g: f"_wp_g{i}" for i, g in enumerate(group)}
+    prev = ranked.select(*[F.col(g).alias(r) for g, r in renamed.items()],
+                         (F.col("_wp_pos") + 1).alias("_wp_next"),
+                         *[F.col(c).alias(prefix + c) for c in columns])
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
+    cond.append(F.col("_wp_pos") == F.col("_wp_next"))
+    return ranked.join(prev, cond, "left").drop("_wp_next", *renamed.values())
