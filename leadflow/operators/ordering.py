@@ -92,3 +92,22 @@ def with_previous(df: DataFrame, order: Sequence[Column], group: Sequence[str],
     cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     cond.append(F.col("_wp_pos") == F.col("_wp_next"))
     return ranked.join(prev, cond, "left").drop("_wp_next", *renamed.values())
+
+
+def carry_forward(df: DataFrame, order: Sequence[Column], group: Sequence[str], flag: str,
+                  columns: Sequence[str], prefix: str = "last_") -> DataFrame:
+    """Add, per row, `columns` of the latest row so far (itself included) whose `flag` is true.
+
+    Like `last(col, ignorenulls=True)` over a running window partitioned by
+    `group`, but computed as a running count of flagged rows joined to the
+    flagged rows by (group, count), so a hot group is spread over tasks.
+    Rows before the first flagged row get NULLs.
+    """
+    counted = running_total(df, order, "_cf_n", F.col(flag).cast("int"), group)
+    renamed = {g: f"_cf_g{i}" for i, g in enumerate(group)}
+    flagged = (counted.filter(F.col(flag))
+               .select(*[F.col(g).alias(r) for g, r in renamed.items()],
+                       F.col("_cf_n").alias("_cf_m"), *[F.col(c).alias(prefix + c) for c in columns]))
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
+    cond.append(F.col("_cf_n") == F.col("_cf_m"))
+    return counted.join(flagged, cond, "left").drop("_cf_m", *renamed.values())
