@@ -77,3 +77,9 @@ def last_per_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     best = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols if c != order],
                           F.col(order).alias(order)))
     return df.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{c}") for c in cols])
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bring an older table to the current schema: a missing `role` becomes 'AGENT', any other
+    missing column a typed NULL; present columns keep their values."""
+    return conform(df, schema, {"role": F.lit("AGENT")})
