@@ -21,15 +21,16 @@ def record_id(key: Column, salt: str = "") -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
-    """Select `df` in the column order and types of `schema`.
+def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, Column] | None = None,
+            keep: Sequence[str] = ()) -> DataFrame:
+    """Select `df` in the column order and types of `schema`, after the `keep` columns.
 
     Missing columns take their value from `defaults`, else a typed NULL;
-    extra columns are dropped.
+    other extra columns are dropped.
     """
     defaults = defaults or {}
     present = set(df.columns)
-    cols = []
+    cols = [F.col(k) for k in keep]
     for f in schema.fields:
         if f.name in present:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
