@@ -26,11 +26,17 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, app: str = "leadflow",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs are tuned for (UTC, adaptive execution)."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  **conf: str) -> SparkSession:
+    """A session with the settings the jobs are tuned for (UTC, adaptive execution).
+
+    `driver_memory` only takes effect when this call starts the JVM (local runs).
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -19,7 +19,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="leadflow-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app="leadflow-tests", shuffle_partitions=4, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadflow-tests-"))
