@@ -34,17 +34,19 @@ PARTITIONED_BY_DAY = {"leads", "ventas"}
 
 
 def write_table(df: DataFrame, target: str, name: str | None = None,
-                tz: str = DEFAULT_TZ, mode: str = "errorifexists") -> str:
-    """Write a table to `target`; leads and sales get a `dia` partition column.
+                tz: str = DEFAULT_TZ, mode: str = "errorifexists", by_day: bool = True) -> str:
+    """Write a table to `target`; with `by_day`, leads and sales get a `dia` partition column.
 
     `dia` is the local creation date, so a reader that filters on it prunes
-    whole folders.  The stored columns are unchanged; `read_written` drops
-    the partition column again.
+    whole folders.  Rows are clustered by day first so each task writes few
+    files.  The stored columns are unchanged; `read_written` drops the
+    partition column again.
     """
     out = df
     writer_parts: list[str] = []
-    if name in PARTITIONED_BY_DAY:
-        out = df.withColumn("dia", local_date(F.col("created_at"), tz))
+    if by_day and name in PARTITIONED_BY_DAY:
+        out = (df.withColumn("dia", local_date(F.col("created_at"), tz))
+               .repartitionByRange("dia", "id").sortWithinPartitions("dia"))
         writer_parts = ["dia"]
     writer = out.write.mode(mode)
     if writer_parts:
@@ -61,9 +63,13 @@ def read_written(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def save_snapshot(spark: SparkSession, df: DataFrame, name: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Write `df` as a new snapshot of table `name` and return the snapshot as read back."""
+    """Write `df` as a new working snapshot of table `name` and return it as read back.
+
+    Working snapshots are plain files; `write_table` with `by_day` gives the
+    day-partitioned layout that reporting tools read.
+    """
     path = snapshot_path(spark, name)
-    write_table(df, path, name if name in schemas.TABLES else None, tz)
+    write_table(df, path, name if name in schemas.TABLES else None, tz, by_day=False)
     if name in schemas.TABLES:
         return read_written(spark, path, name)
     return spark.read.parquet(path)
