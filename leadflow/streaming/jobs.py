@@ -35,8 +35,8 @@ PRESENCE_GAP_SECONDS = 90
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of one table: the files under `source`/<name>.parquet when that is a
-    folder, else the file `<name>.parquet` in `source`."""
+    """Stream the parquet files of one table: every file under `source`/<name>.parquet when that is
+    a folder (new files are picked up as they land), else the file `<name>.parquet` in `source`."""
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -45,7 +45,7 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 
 
