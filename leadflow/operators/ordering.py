@@ -71,6 +71,52 @@ def running_total(df: DataFrame, order: Sequence[Column], name: str,
     return joined.withColumn(name, total).drop(_PID, _CUM, _PRIOR, "_rt_val")
 
 
+def running_aggregates(df: DataFrame, order: Sequence[Column], group: Sequence[str],
+                       specs: Sequence[tuple[str, Column, str]], partitions: int | None = None) -> DataFrame:
+    """Add one running aggregate per (name, value, kind) within `group` in `order`, in one pass.
+
+    `kind` is 'sum', 'max' (the current row included) or 'max_before' (rows
+    strictly before it).  A max of a struct whose first field is the order
+    key and which is NULL on rows to skip gives "the last value so far".
+    The slicing is that of `running_total`, so a hot group is spread over
+    many tasks.
+    """
+    n = partitions or _partitions(df)
+    group_cols = [F.col(g) for g in group]
+    vals = {f"_ra_v{i}": v for i, (_, v, _) in enumerate(specs)}
+    ranged = (df.withColumns(vals).repartitionByRange(n, *group_cols, *order)
+              .withColumn(_PID, F.spark_partition_id()))
+    slice_keys = [_PID, *group]
+    upto = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)
+    before = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = {}
+    for i, (_, _, kind) in enumerate(specs):
+        v = F.col(f"_ra_v{i}")
+        local[f"_ra_l{i}"] = (F.sum(v) if kind == "sum" else F.max(v)).over(before if kind == "max_before" else upto)
+    checkpoint_root(df.sparkSession)
+    sliced = ranged.withColumns(local).checkpoint(eager=True)
+    totals = sliced.groupBy(*slice_keys).agg(*[
+        (F.sum(f"_ra_v{i}") if kind == "sum" else F.max(f"_ra_v{i}")).alias(f"_ra_t{i}")
+        for i, (_, _, kind) in enumerate(specs)])
+    prior_w = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [f"_ra_k{i}" for i in range(len(slice_keys))]
+    priors = totals.select(*[F.col(k).alias(r) for k, r in zip(slice_keys, renamed)], *[
+        (F.sum(f"_ra_t{i}") if kind == "sum" else F.max(f"_ra_t{i}")).over(prior_w).alias(f"_ra_p{i}")
+        for i, (_, _, kind) in enumerate(specs)])
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(slice_keys, renamed)]
+    joined = sliced.join(priors, cond, "inner").drop(*renamed)
+    outs = {}
+    for i, (name, _, kind) in enumerate(specs):
+        loc, pri = F.col(f"_ra_l{i}"), F.col(f"_ra_p{i}")
+        if kind == "sum":
+            outs[name] = F.coalesce(loc, F.lit(0)) + F.coalesce(pri, F.lit(0))
+        else:
+            outs[name] = F.when(loc.isNull(), pri).when(pri.isNull(), loc).otherwise(F.greatest(loc, pri))
+    drop = [_PID, *vals, *local, *[f"_ra_p{i}" for i in range(len(specs))]]
+    return joined.withColumns(outs).drop(*drop)
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                   group: Sequence[str] = ()) -> DataFrame:
     """1-based place of each row in `order`, over the whole table or within `group`."""

@@ -32,23 +32,22 @@ def recover_lead_fields(spark: SparkSession, tables: str, as_of: datetime | None
 
 
 def ingest(spark: SparkSession, tables: str, as_of: datetime | None = None):
-    """(outcomes, new leads) of message-key ingestion, outcomes materialized."""
+    """(outcomes, stored leads, inserted leads) of message-key ingestion, materialized."""
     leads = read_table(spark, tables, "leads")
     outcomes, inserted = intake.ingest_leads(leads, read_table(spark, tables, "mail_messages"), utc(as_of))
     inserted = materialize(spark, inserted, "inserted_leads")
-    return materialize(spark, outcomes, "intake_outcomes"), leads.unionByName(inserted)
+    return materialize(spark, outcomes, "intake_outcomes"), leads, inserted
 
 
 def ingest_leads(spark: SparkSession, tables: str, as_of: datetime | None = None) -> DataFrame:
     """Store each mail's lead once by message key; every other arrival is a duplicate."""
-    outcomes, new_leads = ingest(spark, tables, as_of)
-    save_snapshot(spark, new_leads, "leads")
+    outcomes, leads, inserted = ingest(spark, tables, as_of)
+    save_snapshot(spark, leads.unionByName(inserted), "leads")
     return outcomes
 
 
-def _phone_warnings(new_leads: DataFrame, outcomes: DataFrame) -> DataFrame:
-    flags = dedup.flag_phone_duplicates(new_leads).select(
-        F.col("message_id").alias("_w"), "flagged")
+def _phone_warnings(leads: DataFrame, inserted: DataFrame, outcomes: DataFrame) -> DataFrame:
+    flags = dedup.flag_new_leads(leads, inserted).select(F.col("message_id").alias("_w"), "flagged")
     return (outcomes.join(flags, F.col("message_id") == F.col("_w"), "left")
             .select("mail_id", "received_at", "message_id", "outcome",
                     F.when(F.col("outcome") == intake.INSERTED, F.coalesce(F.col("flagged"), F.lit(False)))
@@ -71,8 +70,8 @@ def intake_audit_rows(warned: DataFrame) -> DataFrame:
 
 def audit_events(spark: SparkSession, tables: str, as_of: datetime | None = None) -> DataFrame:
     """Audit rows of the mail intake, appended after the stored audit log."""
-    outcomes, new_leads = ingest(spark, tables, as_of)
-    rows = materialize(spark, intake_audit_rows(_phone_warnings(new_leads, outcomes)), "intake_audit")
+    outcomes, leads, inserted = ingest(spark, tables, as_of)
+    rows = materialize(spark, intake_audit_rows(_phone_warnings(leads, inserted, outcomes)), "intake_audit")
     save_snapshot(spark, with_audit_ids(read_table(spark, tables, "audit_logs"), rows), "audit_logs")
     return rows
 
@@ -80,8 +79,9 @@ def audit_events(spark: SparkSession, tables: str, as_of: datetime | None = None
 def mail_intake(spark: SparkSession, tables: str, as_of: datetime | None = None) -> DataFrame:
     """Whole intake: parse, store each key once, warn on phone repeats, auto-assign, audit."""
     at = utc(as_of)
-    outcomes, new_leads = ingest(spark, tables, at)
-    warned = materialize(spark, _phone_warnings(new_leads, outcomes), "intake_warned")
+    outcomes, leads, inserted = ingest(spark, tables, at)
+    new_leads = leads.unionByName(inserted)
+    warned = materialize(spark, _phone_warnings(leads, inserted, outcomes), "intake_warned")
     agents = read_table(spark, tables, "agents")
     pairs, assigned_leads, new_agents, assign_audit = run_assignment(spark, new_leads, agents, at)
     rows = intake_audit_rows(warned).unionByName(assign_audit)

@@ -76,3 +76,11 @@ def test_sale_guard_equals_sequential_model(spark, tables):
     got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(sales).collect()}
     assert got == _sequential_guard(rows)
     assert not all(got.values())
+
+
+def test_new_leads_flags_equal_the_whole_table_flags(spark, tables):
+    leads = read_table(spark, tables, "leads")
+    stored, new = leads.filter("created_at < '2026-11-20'"), leads.filter("created_at >= '2026-11-20'")
+    got = {r.message_id: r.match_count for r in dedup.flag_new_leads(stored, new).collect()}
+    whole = {r.message_id: r.match_count for r in dedup.flag_phone_duplicates(leads).collect()}
+    assert got and got == {k: whole[k] for k in got}
