@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.phones import matchable, phone_key
 from leadflow.functions.times import MICROS_PER_SECOND, minus_seconds, ts_lit
-from leadflow.operators.ordering import running_total, with_previous
+from leadflow.operators.ordering import running_total, with_position, with_previous
+from leadflow.sources.tables import materialize
 
 
 def add_phone_keys(leads: DataFrame, normalize_stored: bool = False, phone: str = "linea") -> DataFrame:
@@ -119,13 +120,49 @@ _FOLD = """aggregate(_items, named_struct('last', CAST(NULL AS BIGINT), 'rej', C
   acc -> acc.rej)"""
 
 
+def _accepted_chain(nodes: DataFrame, window_us: int) -> DataFrame:
+    """Ids of the accepted sales among `nodes` (matchable sales: _gk, _id, _t), by pointer doubling.
+
+    Each node points to the first node of its group at least the window
+    later; the accepted nodes are the chain from each group's first node.
+    The chain is marked with doubling: the marked set holds the first 2^k
+    chain members and the jump table maps each node to its 2^k-th successor.
+    Every round is two equi-joins, and the number of rounds is the log of
+    the longest chain, so no group is ever sent to one task.
+    """
+    spark = nodes.sparkSession
+    ranked = with_position(nodes, [F.col("_t"), F.col("_id")], "_p", ["_gk"])
+    probes = nodes.select("_gk", (F.col("_t") + F.lit(window_us)).alias("_t"), F.lit(0).alias("_kind"),
+                          F.col("_id").alias("_rid"), F.lit(0).alias("_v"))
+    data = nodes.select("_gk", "_t", F.lit(1).alias("_kind"), F.col("_id").alias("_rid"), F.lit(1).alias("_v"))
+    counted = running_total(probes.unionByName(data), [F.col("_t"), F.col("_kind"), F.col("_rid")], "_c",
+                            F.col("_v"), ["_gk"])
+    targets = counted.filter("_kind = 0").select(F.col("_gk").alias("_tg"), F.col("_rid").alias("_from"),
+                                                 (F.col("_c") + 1).alias("_np"))
+    jump = (targets.join(ranked.select(F.col("_gk").alias("_rg"), F.col("_p").alias("_rp"),
+                                       F.col("_id").alias("_to")),
+                         (F.col("_tg") == F.col("_rg")) & (F.col("_np") == F.col("_rp")))
+            .select(F.col("_from").alias("_id"), "_to"))
+    jump = materialize(spark, jump, "chain_jump")
+    marked = materialize(spark, ranked.filter(F.col("_p") == 1).select("_id"), "chain_marked")
+    while jump.limit(1).count() > 0:
+        reached = marked.join(jump, "_id").select(F.col("_to").alias("_id"))
+        marked = materialize(spark, marked.unionByName(reached).distinct(), "chain_marked")
+        jump = materialize(spark, jump.alias("a").join(jump.alias("b"), F.col("a._to") == F.col("b._id"))
+                           .select(F.col("a._id").alias("_id"), F.col("b._to").alias("_to")), "chain_jump")
+    return marked
+
+
 def suppress_repeat_sales(sales: DataFrame, seconds: float = 60, phone: str = "cliente_telefono",
-                          arrival: str = "created_at", key: str = "id") -> DataFrame:
+                          arrival: str = "created_at", key: str = "id", fold_limit: int = 1000) -> DataFrame:
     """Decide each sale in (arrival, id) order: rejected when the same agent has an accepted sale
     of the same phone key (matchable) less than `seconds` earlier.  Rejected sales start no window.
 
     A gap of `seconds` or more since the previous sale of the agent and key
-    ends a burst; only bursts of two or more sales need the ordered fold.
+    ends a burst.  Bursts of up to `fold_limit` sales are decided by an
+    ordered fold over the burst; groups with a longer burst are decided
+    exactly by `_accepted_chain`, so no burst is ever folded in one task
+    however long it is.
     """
     window_us = int(round(seconds * MICROS_PER_SECOND))
     keyed = add_phone_keys(sales.select(key, "agente", phone, arrival), phone=phone)
@@ -137,13 +174,30 @@ def suppress_repeat_sales(sales: DataFrame, seconds: float = 60, phone: str = "c
     starts = prev.withColumn("_start", (F.col("prev__t").isNull()
                                         | (F.col("_t") - F.col("prev__t") >= window_us)).cast("int"))
     bursts = running_total(starts, order, "_burst", F.col("_start"), ["agente", "phone_key"])
-    sizes = bursts.groupBy("agente", "phone_key", "_burst").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"),
-                                F.col("matchable").alias("m"))).alias("_items"))
-    multi = sizes.filter(F.col("_n") > 1).select(
-        F.explode(F.expr(_FOLD.format(window=window_us).replace(
-            "_items", "array_sort(_items)"))).alias("_rej"))
-    rejected = multi.distinct()
+    sizes = bursts.groupBy("agente", "phone_key", "_burst").agg(F.count(F.lit(1)).alias("_n"))
+    long_groups = (sizes.filter(F.col("_n") > fold_limit).select(F.col("agente").alias("_la"),
+                                                                F.col("phone_key").alias("_lk")).distinct())
+    is_long = (F.col("agente") == F.col("_la")) & (F.col("phone_key") == F.col("_lk"))
+    short = (bursts.join(long_groups, is_long, "left_anti")
+             .join(sizes.filter(F.col("_n") > 1).select(F.col("agente").alias("_sa"), F.col("phone_key").alias("_sk"),
+                                                        F.col("_burst").alias("_sb")),
+                   (F.col("agente") == F.col("_sa")) & (F.col("phone_key") == F.col("_sk"))
+                   & (F.col("_burst") == F.col("_sb")), "left_semi"))
+    folded = (short.groupBy("agente", "phone_key", "_burst")
+              .agg(F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"),
+                                           F.col("matchable").alias("m"))).alias("_items"))
+              .select(F.explode(F.expr(_FOLD.format(window=window_us).replace(
+                  "_items", "array_sort(_items)"))).alias("_rej")))
+    long_rows = bursts.join(long_groups, is_long, "left_semi").withColumn(
+        "_gk", F.concat_ws("\u0001", "agente", "phone_key"))
+    chain = _accepted_chain(long_rows.filter("matchable").select("_gk", "_id", "_t"), window_us)
+    on_chain = long_rows.join(chain.select(F.col("_id").alias("_cid"), F.lit(True).alias("_on")),
+                              F.col("_id") == F.col("_cid"), "left")
+    counted = window_matches(on_chain.select(F.col("_id").alias("rid"), F.col("_gk").alias("phone_key"),
+                                             F.coalesce(F.col("_on"), F.lit(False)).alias("w"),
+                                             F.timestamp_micros("_t").alias("ts")),
+                             seconds, weight="w")
+    long_rejected = counted.filter(F.col("match_count") > 0).select(F.col("rid").alias("_rej"))
+    rejected = folded.unionByName(long_rejected).distinct()
     out = sales.select(key).join(rejected, F.col(key) == F.col("_rej"), "left")
     return out.select(key, F.col("_rej").isNull().alias("accepted"))

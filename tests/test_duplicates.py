@@ -84,3 +84,25 @@ def test_new_leads_flags_equal_the_whole_table_flags(spark, tables):
     got = {r.message_id: r.match_count for r in dedup.flag_new_leads(stored, new).collect()}
     whole = {r.message_id: r.match_count for r in dedup.flag_phone_duplicates(leads).collect()}
     assert got and got == {k: whole[k] for k in got}
+
+
+def test_long_bursts_take_the_exact_chain_path(spark, tables):
+    import random
+    random.seed(7)
+    # A made-up hot group: one agent selling to one phone every few seconds, plus other groups.
+    rows, t = [], T0
+    for i in range(2000):
+        t = t + timedelta(seconds=random.choice([5, 20, 35, 59, 60, 61]))
+        phone = random.choice(["094400817", "094400817", "+598 9440 0817"])
+        rows.append((f"h{i:05d}", "hot", phone, t))
+    for i in range(300):
+        rows.append((f"o{i:04d}", f"ag{i % 7}", f"09{random.randint(0, 3)}000000", T0 + timedelta(seconds=random.randint(0, 900))))
+    df = spark.createDataFrame(rows, "id string, agente string, cliente_telefono string, created_at timestamp")
+    want = _sequential_guard(rows)
+    for limit in (1000, 1):
+        got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(df, fold_limit=limit).collect()}
+        assert got == want, limit
+    sales = read_table(spark, tables, "ventas").select("id", "agente", "cliente_telefono", "created_at")
+    real = [(r.id, r.agente, r.cliente_telefono, r.created_at) for r in sales.collect()]
+    got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(sales, fold_limit=1).collect()}
+    assert got == _sequential_guard(real)
