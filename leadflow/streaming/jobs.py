@@ -2,9 +2,10 @@
 
 Every job is checkpointed, so a stop and restart resumes where it left off.
 Jobs whose result depends on order (store each key once; phone repeats;
-the sale guard; presence spans) keep their state as versioned snapshots
-written from `foreachBatch` (see `state.Versioned`), and recompute only the
-keys a micro-batch touches.  Late rows are placed by their own time, never
+the sale guard; presence spans) keep their state as per-batch delta logs
+written from `foreachBatch` (see `state.BatchLog`): a batch writes only its
+new rows and the rows it recomputed, for the keys it touches, and readers
+take the newest version of each key.  Late rows are placed by their own time, never
 dropped, so the final result equals the batch job over the whole table
 whatever the micro-batch split.
 
@@ -29,7 +30,7 @@ from leadflow.operators import lifecycle as lc
 from leadflow.operators.agents import normalized_email
 from leadflow.session import snapshot_path
 from leadflow.sources.tables import read_table, table_path
-from leadflow.streaming.state import BatchLog, Versioned
+from leadflow.streaming.state import BatchLog, Versioned, latest
 
 PRESENCE_GAP_SECONDS = 90
 
@@ -70,23 +71,29 @@ def stream_leads(spark: SparkSession, tables: str, as_of: datetime | None = None
     """Continuous mail intake storing each message key once; returns every arrival's outcome."""
     at = utc(as_of)
     root = _root(spark, state_root, "stream_leads")
-    leads = Versioned(spark, root, "leads", read_table(spark, tables, "leads"))
+    stored = read_table(spark, tables, "leads")
+    inserted_log = BatchLog(spark, root, "inserted", schemas.LEADS)
     log = BatchLog(spark, root, "outcomes", OUTCOME_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = leads.before(batch_id)
-        seen = log.read().filter(F.col("_batch") < batch_id).select(
-            F.col("mail_id").alias("_sm"), F.col("received_at").alias("_sr"))
+        before = stored.unionByName(inserted_log.before(batch_id).drop("_batch"))
+        seen = log.before(batch_id).select(F.col("mail_id").alias("_sm"), F.col("received_at").alias("_sr"))
         fresh = batch.join(seen, (F.col("id") == F.col("_sm")) & (F.col("received_at") == F.col("_sr")),
                            "left_anti")
         outcomes, inserted = intake.ingest_leads(before, fresh, at)
-        leads.write(batch_id, before.unionByName(inserted))
+        inserted_log.write(batch_id, inserted)
         log.write(batch_id, outcomes.withColumn("_batch", F.lit(batch_id).cast("long")))
 
     _run(table_stream(spark, source or tables, "mail_messages", max_files_per_trigger), root, "mail", handle)
     return log.read().drop("_batch")
 
 
+def stream_leads_table(spark: SparkSession, tables: str, state_root: str) -> DataFrame:
+    """The lead table a `stream_leads` run has built: the stored leads plus every inserted lead."""
+    return read_table(spark, tables, "leads").unionByName(
+        BatchLog(spark, state_root, "inserted", schemas.LEADS).read())
+
+
 # --- R2: phone repeats ----------------------------------------------------------------------
 
 KEYED_SCHEMA = "message_id string, phone_key string, matchable boolean, created_at timestamp"
@@ -99,11 +106,11 @@ def stream_phone_duplicates(spark: SparkSession, tables: str, hours: float = 24,
     """Phone repeats within `hours`, kept exact as leads arrive in any order."""
     root = _root(spark, state_root, "stream_phone_duplicates")
     span = hours * 3600
-    keyed = Versioned(spark, root, "keyed", spark.createDataFrame([], KEYED_SCHEMA))
-    flags = Versioned(spark, root, "flags", spark.createDataFrame([], FLAGS_SCHEMA))
+    keyed = BatchLog(spark, root, "keyed", KEYED_SCHEMA)
+    flags = BatchLog(spark, root, "flags", FLAGS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_keyed, prev_flags = keyed.before(batch_id), flags.before(batch_id)
+        prev_keyed = keyed.before(batch_id).drop("_batch")
         new = dedup.add_phone_keys(batch.select("message_id", "linea", "created_at"), normalize_stored).select(
             "message_id", "phone_key", "matchable", "created_at")
         new = new.join(prev_keyed.select(F.col("message_id").alias("_old")), F.col("message_id") == F.col("_old"),
@@ -123,13 +130,11 @@ def stream_phone_duplicates(spark: SparkSession, tables: str, hours: float = 24,
                                 "match_count")
         unkeyed = new.filter(F.col("phone_key").isNull()).select(
             "message_id", "phone_key", F.lit(False).alias("flagged"), F.lit(0).cast("long").alias("match_count"))
-        kept = prev_flags.join(redone.select(F.col("message_id").alias("_r")), F.col("message_id") == F.col("_r"),
-                               "left_anti")
-        keyed.write(batch_id, all_keyed)
-        flags.write(batch_id, kept.unionByName(redone).unionByName(unkeyed))
+        keyed.write(batch_id, new)
+        flags.write(batch_id, redone.unionByName(unkeyed))
 
     _run(table_stream(spark, source or tables, "leads", max_files_per_trigger), root, "leads", handle)
-    return flags.latest()
+    return latest(flags.everything(), "message_id")
 
 
 # --- R3: repeat-sale guard ------------------------------------------------------------------
@@ -145,11 +150,11 @@ def stream_sale_guard(spark: SparkSession, tables: str, seconds: float = 60, sta
     A micro-batch re-decides only the (agent, phone key) groups it touches.
     """
     root = _root(spark, state_root, "stream_sale_guard")
-    seen = Versioned(spark, root, "sales", spark.createDataFrame([], SALES_STATE_SCHEMA))
-    decisions = Versioned(spark, root, "decisions", spark.createDataFrame([], DECISIONS_SCHEMA))
+    seen = BatchLog(spark, root, "sales", SALES_STATE_SCHEMA)
+    decisions = BatchLog(spark, root, "decisions", DECISIONS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev, prev_dec = seen.before(batch_id), decisions.before(batch_id)
+        prev = seen.before(batch_id).drop("_batch")
         new = batch.select("id", "agente", "cliente_telefono", "created_at").join(
             prev.select(F.col("id").alias("_old")), F.col("id") == F.col("_old"), "left_anti").dropDuplicates(["id"])
         every = prev.unionByName(new)
@@ -161,12 +166,11 @@ def stream_sale_guard(spark: SparkSession, tables: str, seconds: float = 60, sta
         redone = dedup.suppress_repeat_sales(touched, seconds)
         fresh_loose = new.join(touched.select(F.col("id").alias("_t")), F.col("id") == F.col("_t"), "left_anti") \
             .select("id", F.lit(True).alias("accepted"))
-        kept = prev_dec.join(redone.select(F.col("id").alias("_r")), F.col("id") == F.col("_r"), "left_anti")
-        seen.write(batch_id, every)
-        decisions.write(batch_id, kept.unionByName(redone).unionByName(fresh_loose))
+        seen.write(batch_id, new)
+        decisions.write(batch_id, redone.unionByName(fresh_loose))
 
     _run(table_stream(spark, source or tables, "ventas", max_files_per_trigger), root, "ventas", handle)
-    return decisions.latest()
+    return latest(decisions.everything(), "id")
 
 
 # --- R4: presence spans ---------------------------------------------------------------------
@@ -191,25 +195,32 @@ def stream_presence(spark: SparkSession, tables: str, state_root: str | None = N
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Connected spans per agent from heartbeats; a span lasts until 90 s pass without one."""
     root = _root(spark, state_root, "stream_presence")
-    spans = Versioned(spark, root, "spans", spark.createDataFrame([], SPANS_SCHEMA))
-    beats_log = Versioned(spark, root, "beats", spark.createDataFrame([], "seq long"))
+    spans = BatchLog(spark, root, "spans", SPANS_SCHEMA)
+    seen = BatchLog(spark, root, "beats", "seq long")
+
+    def current(batch_id: int) -> DataFrame:
+        # Each batch rewrites the spans of the agents it touched; the newest batch per agent wins.
+        rows = spans.before(batch_id)
+        last = rows.groupBy(F.col("email").alias("_e")).agg(F.max("_batch").alias("_b"))
+        return rows.join(last, (F.col("email") == F.col("_e")) & (F.col("_batch") == F.col("_b")), "left_semi") \
+            .drop("_batch")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev, prev_seqs = spans.before(batch_id), beats_log.before(batch_id)
+        prev = current(batch_id)
         beats = (batch.filter(F.col("kind").isin("touch", "init"))
-                 .join(prev_seqs.select(F.col("seq").alias("_s")), F.col("seq") == F.col("_s"), "left_anti")
-                 .dropDuplicates(["seq"]))
+                 .join(seen.before(batch_id).select(F.col("seq").alias("_s")), F.col("seq") == F.col("_s"),
+                       "left_anti").dropDuplicates(["seq"]))
         new = beats.select(normalized_email(F.col("email")).alias("email"), F.col("event_ts").alias("span_start"),
                            F.col("event_ts").alias("last_beat"), F.lit(1).cast("long").alias("beats"))
         agents = new.select(F.col("email").alias("_e")).distinct()
         touched = prev.join(agents, F.col("email") == F.col("_e"), "left_semi")
-        untouched = prev.join(agents, F.col("email") == F.col("_e"), "left_anti")
-        spans.write(batch_id, untouched.unionByName(merge_spans(touched.unionByName(new))))
-        beats_log.write(batch_id, prev_seqs.unionByName(beats.select("seq")))
+        spans.write(batch_id, merge_spans(touched.unionByName(new)))
+        seen.write(batch_id, beats.select("seq"))
 
     _run(table_stream(spark, source or tables, "agent_events", max_files_per_trigger), root, "agent_events", handle)
-    return spans.latest().select("email", "span_start",
-                                 plus_seconds(F.col("last_beat"), PRESENCE_GAP_SECONDS).alias("span_end"), "beats")
+    final = current(1 << 62)
+    return final.select("email", "span_start",
+                        plus_seconds(F.col("last_beat"), PRESENCE_GAP_SECONDS).alias("span_end"), "beats")
 
 
 # --- R6: SLA alerts -------------------------------------------------------------------------

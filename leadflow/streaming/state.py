@@ -12,6 +12,8 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BATCH = re.compile(r"^batch=(\d+)$")
 
@@ -71,7 +73,12 @@ class Versioned:
 
 
 class BatchLog:
-    """Per-batch output rows kept as `<root>/<name>/batch=<id>`; reading returns every batch."""
+    """Per-batch rows kept as `<root>/<name>/batch=<id>` folders (a delta log).
+
+    Each micro-batch writes only its own rows; readers take every complete
+    batch, or those before a given batch, with the batch id in `_batch`.
+    `latest` keeps, per key, the row of the newest batch that wrote it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema):
         self.spark, self.folder, self.schema = spark, f"{root.rstrip('/')}/{name}", schema
@@ -79,8 +86,32 @@ class BatchLog:
     def write(self, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
 
+    def _read(self, batches: list[int]) -> DataFrame:
+        """One scan of the log folder, pruned to the given complete batches."""
+        schema = T.StructType([*self._schema().fields, T.StructField("batch", T.LongType())])
+        if not batches:
+            return self.spark.createDataFrame([], schema).withColumnRenamed("batch", "_batch")
+        rows = self.spark.read.schema(schema).parquet(self.folder)
+        return rows.filter(F.col("batch").isin(*batches)).withColumnRenamed("batch", "_batch")
+
+    def _schema(self) -> T.StructType:
+        if isinstance(self.schema, T.StructType):
+            return self.schema
+        return self.spark.createDataFrame([], self.schema).schema
+
     def read(self) -> DataFrame:
-        done = _list_batches(self.spark, self.folder)
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/batch={b}" for b in done])
+        return self._read(_list_batches(self.spark, self.folder)).drop("_batch")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Rows of the complete batches older than `batch_id`, with `_batch`."""
+        return self._read([b for b in _list_batches(self.spark, self.folder) if b < batch_id])
+
+    def everything(self) -> DataFrame:
+        return self._read(_list_batches(self.spark, self.folder))
+
+
+def latest(rows: DataFrame, key: str) -> DataFrame:
+    """Per `key`, the row written by the newest batch (`_batch`), without `_batch`."""
+    cols = [c for c in rows.columns if c not in (key, "_batch")]
+    best = F.max(F.struct(F.col("_batch"), *[F.col(c) for c in cols])).alias("_l")
+    return rows.groupBy(key).agg(best).select(key, *[F.col(f"_l.{c}").alias(c) for c in cols])
