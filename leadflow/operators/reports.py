@@ -52,11 +52,18 @@ def queue_depth(leads: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> Data
 
 
 def flag_followup_sales(sales: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each sale with `is_seguimiento`: its lead's outcome is exactly 'Seguimiento'."""
+    """Each sale with `is_seguimiento`: its lead's outcome is exactly 'Seguimiento'.
+
+    Sales without a key skip the join (they are never flagged), so a large
+    share of NULL keys does not pile into one join partition.
+    """
     won = (leads.filter(F.col("resultado") == FOLLOW_UP_OUTCOME)
            .select(F.col("message_id").alias("_won_key")).distinct())
-    joined = sales.join(won, sales["message_id"] == won["_won_key"], "left")
-    return joined.select(sales["*"], F.col("_won_key").isNotNull().alias("is_seguimiento"))
+    keyed = sales.filter(F.col("message_id").isNotNull())
+    joined = keyed.join(won, keyed["message_id"] == won["_won_key"], "left")
+    flagged = joined.select(keyed["*"], F.col("_won_key").isNotNull().alias("is_seguimiento"))
+    unkeyed = sales.filter(F.col("message_id").isNull()).withColumn("is_seguimiento", F.lit(False))
+    return flagged.unionByName(unkeyed)
 
 
 def _today(col: str, start, end):
@@ -124,3 +131,55 @@ def sales_breakdown(sales: DataFrame, leads: DataFrame, as_of: datetime, tz: str
     return (rows.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.value").alias("value"))
             .agg(F.count(F.lit(1)).alias("sales"),
                  F.count_if(F.col("is_seguimiento")).alias("followup_sales")))
+
+
+def lead_funnel(leads: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per local creation day and origin: leads received, ever assigned, in follow-up, sold, closed,
+    and the mean minutes from creation to assignment over assigned leads.
+
+    Sold counts outcomes 'Venta' or 'VENTA' and the sold state; an empty or
+    NULL origin is reported as ''.
+    """
+    wait = F.when(F.col("fecha_asignacion").isNotNull(),
+                  (F.unix_micros("fecha_asignacion") - F.unix_micros("created_at")) / F.lit(60_000_000.0))
+    sold = F.col("resultado").isin(*SOLD_OUTCOMES) | (F.col("estado") == "Venta")
+    return (leads.groupBy(local_date(F.col("created_at"), tz).alias("dia"),
+                          F.coalesce(F.col("origen"), F.lit("")).alias("origen"))
+            .agg(F.count(F.lit(1)).alias("leads"),
+                 F.count_if(F.col("agente_original").isNotNull() | F.col("fecha_asignacion").isNotNull())
+                 .alias("assigned"),
+                 F.count_if(F.col("estado") == FOLLOW_UP).alias("followups"),
+                 F.count_if(sold).alias("sold"),
+                 F.count_if(F.col("estado") == CLOSED).alias("closed"),
+                 F.avg(wait).alias("mean_minutes_to_assign")))
+
+
+def agent_activity(actions: DataFrame, updates: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per acting agent and local day: lead commands by kind and call outcomes by resulting state.
+
+    One long table of (agent, day, kind) events from both command feeds,
+    counted with one partial aggregate.
+    """
+    a = actions.select(F.col("actor").alias("agente"), local_date(F.col("event_ts"), tz).alias("dia"),
+                       F.col("kind").alias("activity"))
+    u = updates.filter(F.col("actor").isNotNull()).select(
+        F.col("actor").alias("agente"), local_date(F.col("event_ts"), tz).alias("dia"),
+        F.concat(F.lit("outcome:"), F.col("estado")).alias("activity"))
+    return (a.unionByName(u).groupBy("agente", "dia", "activity")
+            .agg(F.count(F.lit(1)).alias("events")))
+
+
+def release_reasons(actions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Releases and rescues per affected agent, local week (Monday) and reason.
+
+    Releases count for the requesting agent; rescues of one agent's leads for
+    that agent; a single-lead rescue for the coordinator.  A NULL or empty
+    reason is reported as ''.
+    """
+    rel = actions.filter(F.col("kind").isin("release", "rescue_one", "rescue_all", "rescue_offline"))
+    agent = F.when(F.col("kind").isin("rescue_all", "rescue_offline"), F.col("agent_email")).otherwise(F.col("actor"))
+    day = local_date(F.col("event_ts"), tz)
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return (rel.select(agent.alias("agente"), week.alias("semana"), "kind",
+                       F.coalesce(F.col("motivo"), F.lit("")).alias("motivo"))
+            .groupBy("agente", "semana", "kind", "motivo").agg(F.count(F.lit(1)).alias("commands")))

@@ -538,3 +538,57 @@ SQL = {
     "dedupe_sales": DEDUPE_SALES_SQL,
     "resolve_records": RESOLVE_RECORDS_SQL,
 }
+
+
+def lead_funnel(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per local day and origin: received, assigned, follow-up, sold and closed leads."""
+    return rp.lead_funnel(read_table(spark, tables, "leads"), tz)
+
+
+LEAD_FUNNEL_SQL = f"""
+SELECT {LOCAL_DAY_SQL.format(c='created_at')} AS dia, coalesce(origen, '') AS origen, count(*) AS leads,
+  count(*) FILTER (WHERE agente_original IS NOT NULL OR fecha_asignacion IS NOT NULL) AS assigned,
+  count(*) FILTER (WHERE estado = 'SEGUIMIENTO') AS followups,
+  count(*) FILTER (WHERE resultado IN ('Venta', 'VENTA') OR estado = 'Venta') AS sold,
+  count(*) FILTER (WHERE estado = 'CERRADO') AS closed,
+  avg(CASE WHEN fecha_asignacion IS NOT NULL
+      THEN (epoch_us(fecha_asignacion) - epoch_us(created_at)) / 60000000.0 END) AS mean_minutes_to_assign
+FROM leads GROUP BY 1, 2
+"""
+
+
+def agent_activity(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per agent and local day: lead commands by kind and call outcomes by state."""
+    return rp.agent_activity(read_table(spark, tables, "lead_actions"), read_table(spark, tables, "lead_updates"),
+                             tz)
+
+
+AGENT_ACTIVITY_SQL = f"""
+SELECT agente, dia, activity, count(*) AS events FROM (
+  SELECT actor AS agente, {LOCAL_DAY_SQL.format(c='event_ts')} AS dia, kind AS activity FROM lead_actions
+  UNION ALL
+  SELECT actor, {LOCAL_DAY_SQL.format(c='event_ts')}, 'outcome:' || estado FROM lead_updates
+  WHERE actor IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+
+def release_reasons(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Releases and rescues per agent, local week and reason."""
+    return rp.release_reasons(read_table(spark, tables, "lead_actions"), tz)
+
+
+RELEASE_REASONS_SQL = f"""
+SELECT agente, CAST(dia - CAST((isodow(dia) - 1) AS INTEGER) AS DATE) AS semana, kind, motivo,
+  count(*) AS commands
+FROM (SELECT CASE WHEN kind IN ('rescue_all', 'rescue_offline') THEN agent_email ELSE actor END AS agente,
+        {LOCAL_DAY_SQL.format(c='event_ts')} AS dia, kind, coalesce(motivo, '') AS motivo
+      FROM lead_actions WHERE kind IN ('release', 'rescue_one', 'rescue_all', 'rescue_offline'))
+GROUP BY 1, 2, 3, 4
+"""
+
+SQL.update({
+    "lead_funnel": LEAD_FUNNEL_SQL,
+    "agent_activity": AGENT_ACTIVITY_SQL,
+    "release_reasons": RELEASE_REASONS_SQL,
+})
