@@ -188,16 +188,18 @@ def suppress_repeat_sales(sales: DataFrame, seconds: float = 60, phone: str = "c
                                            F.col("matchable").alias("m"))).alias("_items"))
               .select(F.explode(F.expr(_FOLD.format(window=window_us).replace(
                   "_items", "array_sort(_items)"))).alias("_rej")))
-    long_rows = bursts.join(long_groups, is_long, "left_semi").withColumn(
-        "_gk", F.concat_ws("\u0001", "agente", "phone_key"))
-    chain = _accepted_chain(long_rows.filter("matchable").select("_gk", "_id", "_t"), window_us)
-    on_chain = long_rows.join(chain.select(F.col("_id").alias("_cid"), F.lit(True).alias("_on")),
-                              F.col("_id") == F.col("_cid"), "left")
-    counted = window_matches(on_chain.select(F.col("_id").alias("rid"), F.col("_gk").alias("phone_key"),
-                                             F.coalesce(F.col("_on"), F.lit(False)).alias("w"),
-                                             F.timestamp_micros("_t").alias("ts")),
-                             seconds, weight="w")
-    long_rejected = counted.filter(F.col("match_count") > 0).select(F.col("rid").alias("_rej"))
-    rejected = folded.unionByName(long_rejected).distinct()
+    rejected = folded
+    if long_groups.limit(1).count() > 0:
+        long_rows = bursts.join(long_groups, is_long, "left_semi").withColumn(
+            "_gk", F.concat_ws("\u0001", "agente", "phone_key"))
+        chain = _accepted_chain(long_rows.filter("matchable").select("_gk", "_id", "_t"), window_us)
+        on_chain = long_rows.join(chain.select(F.col("_id").alias("_cid"), F.lit(True).alias("_on")),
+                                  F.col("_id") == F.col("_cid"), "left")
+        counted = window_matches(on_chain.select(F.col("_id").alias("rid"), F.col("_gk").alias("phone_key"),
+                                                 F.coalesce(F.col("_on"), F.lit(False)).alias("w"),
+                                                 F.timestamp_micros("_t").alias("ts")),
+                                 seconds, weight="w")
+        rejected = rejected.unionByName(counted.filter(F.col("match_count") > 0).select(F.col("rid").alias("_rej")))
+    rejected = rejected.distinct()
     out = sales.select(key).join(rejected, F.col(key) == F.col("_rej"), "left")
     return out.select(key, F.col("_rej").isNull().alias("accepted"))

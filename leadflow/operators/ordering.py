@@ -16,6 +16,8 @@ the checkpoint also cuts the lineage for retries.
 
 Positions are running counts; windowed counts are differences of running
 totals.  Both are exact and independent of the number of partitions.
+Inputs whose estimated size is below `SMALL_INPUT_BYTES` skip the slicing
+and use a plain window, since one task holding all of them stays small.
 """
 
 from __future__ import annotations
@@ -29,23 +31,47 @@ from leadflow.session import checkpoint_root
 
 _PID, _CUM, _TOT, _PRIOR = "_rt_pid", "_rt_cum", "_rt_tot", "_rt_prior"
 
+# Inputs the planner estimates below this size take a plain window: even one task
+# holding all of it stays small.  Larger inputs take the sliced path.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_CONF = "spark.leadflow.smallWindowBytes"
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _is_small(df: DataFrame) -> bool:
+    """True when the optimizer's size estimate of `df` is below the small-input limit."""
+    limit = int(df.sparkSession.conf.get(SMALL_INPUT_CONF, str(SMALL_INPUT_BYTES)))
+    if limit <= 0:
+        return False
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return False
+    return size < limit
+
+
 def running_total(df: DataFrame, order: Sequence[Column], name: str,
                   value: Column | None = None, group: Sequence[str] = (),
                   inclusive: bool = True, partitions: int | None = None) -> DataFrame:
-    """Add `name`, the running sum of `value` (default 1) within `group` in `order`.
+    """Add `name`, the running sum of `value` (default 1, NULL counting 0) within `group` in `order`.
 
     `order` must make rows unique within a group (end it with the key), so
     that results do not depend on partitioning.  With `inclusive=False` the
     current row's own value is left out.
     """
     n = partitions or _partitions(df)
-    val = (value if value is not None else F.lit(1)).cast("long")
+    val = F.coalesce((value if value is not None else F.lit(1)).cast("long"), F.lit(0))
     group_cols = [F.col(g) for g in group]
+    if _is_small(df):
+        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+        total = F.sum(val).over(w)
+        if not inclusive:
+            total = total - val
+        return df.withColumn(name, total)
     ranged = (df.withColumn("_rt_val", val)
                 .repartitionByRange(n, *group_cols, *order)
                 .withColumn(_PID, F.spark_partition_id()))
@@ -83,6 +109,17 @@ def running_aggregates(df: DataFrame, order: Sequence[Column], group: Sequence[s
     """
     n = partitions or _partitions(df)
     group_cols = [F.col(g) for g in group]
+    if _is_small(df):
+        upto_w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+        before_w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        outs = {}
+        for name, v, kind in specs:
+            if kind == "sum":
+                outs[name] = F.coalesce(F.sum(v).over(upto_w), F.lit(0))
+            else:
+                outs[name] = F.max(v).over(before_w if kind == "max_before" else upto_w)
+        return df.withColumns(outs)
     vals = {f"_ra_v{i}": v for i, (_, v, _) in enumerate(specs)}
     ranged = (df.withColumns(vals).repartitionByRange(n, *group_cols, *order)
               .withColumn(_PID, F.spark_partition_id()))
