@@ -17,7 +17,7 @@ from leadflow.operators import allocation, dedup, intake
 from leadflow.operators.audit import SYSTEM, audit_rows, with_audit_ids
 from leadflow.plans.allocation import run_assignment
 from leadflow.sources import mail as mail_source
-from leadflow.sources.tables import materialize, read_table, save_snapshot
+from leadflow.sources.tables import append_rows, materialize, read_table, save_snapshot
 
 
 def parse_lead_messages(spark: SparkSession, tables: str, as_of: datetime | None = None) -> DataFrame:
@@ -39,10 +39,14 @@ def ingest(spark: SparkSession, tables: str, as_of: datetime | None = None):
     return materialize(spark, outcomes, "intake_outcomes"), leads, inserted
 
 
-def ingest_leads(spark: SparkSession, tables: str, as_of: datetime | None = None) -> DataFrame:
-    """Store each mail's lead once by message key; every other arrival is a duplicate."""
-    outcomes, leads, inserted = ingest(spark, tables, as_of)
-    save_snapshot(spark, leads.unionByName(inserted), "leads")
+def ingest_leads(spark: SparkSession, tables: str, as_of: datetime | None = None,
+                 target: str | None = None) -> DataFrame:
+    """Store each mail's lead once by message key; every other arrival is a duplicate.
+
+    Only the inserted leads are written (appended to `target` when given).
+    """
+    outcomes, _, inserted = ingest(spark, tables, as_of)
+    append_rows(spark, inserted, "leads", target)
     return outcomes
 
 

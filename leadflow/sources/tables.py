@@ -85,3 +85,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = snapshot_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def append_rows(spark: SparkSession, rows: DataFrame, name: str, target: str | None = None) -> str:
+    """Append new rows of table `name` without rewriting the stored ones.
+
+    With `target` (the table's folder) the rows are appended there, which is
+    how a job adds leads or sales to a live table; otherwise they go to a new
+    snapshot folder, and the new table is the stored files plus that folder.
+    Returns the folder written.
+    """
+    schema = schemas.TABLES[name]
+    out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    path = target or snapshot_path(spark, f"{name}-appended")
+    out.write.mode("append").parquet(path)
+    return path
