@@ -41,7 +41,7 @@ def test_unmatchable_stored_phone_is_not_found(spark):
 
 
 def _sequential_guard(rows, seconds=60):
-    """Reference model: decide each sale in (created_at, id) order."""
+    """Sequential model: decide each sale in (created_at, id) order."""
     import re
     accepted, out = [], {}
     for sid, agent, phone, ts in sorted(rows, key=lambda r: (r[3], r[0])):

@@ -91,7 +91,7 @@ def test_catalog_feed(spark):
 
 
 def _register_model(stored, records, seconds=60):
-    """Reference model: records in seq order against stored sales and earlier accepted ones."""
+    """Sequential model: records in seq order against stored sales and earlier accepted ones."""
     def key_of(p):
         d = re.sub("[^0-9]", "", p or "")
         return d[-8:] if d else None
