@@ -64,20 +64,6 @@ def overlay(base: DataFrame, changes: DataFrame, key: str, columns: Sequence[str
     return joined.select(*out)
 
 
-def first_per_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """The row with the smallest `order` per key, via a partial aggregate (safe for hot keys)."""
-    cols = [c for c in df.columns if c not in (key,)]
-    best = F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols if c != order],
-                          F.col(order).alias(order)))
-    return df.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{c}") for c in cols])
-
-
-def last_per_key(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """The row with the largest `order` per key, via a partial aggregate (safe for hot keys)."""
-    cols = [c for c in df.columns if c not in (key,)]
-    best = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols if c != order],
-                          F.col(order).alias(order)))
-    return df.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{c}") for c in cols])
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadflow.functions.times import DEFAULT_TZ, utc
 from leadflow.operators import agents as ag

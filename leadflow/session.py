@@ -8,7 +8,6 @@ recomputes from the snapshot instead of from the raw inputs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,11 +70,3 @@ def snapshot_path(spark: SparkSession, name: str) -> str:
     """A new, never reused folder for one written table."""
     return f"{checkpoint_root(spark)}/leadflow/{name}-{uuid.uuid4().hex}"
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)

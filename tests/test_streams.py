@@ -62,11 +62,14 @@ def test_mail_stream_equals_batch_ingest(spark, small_tables):
     from leadflow.functions.times import SNAPSHOT_AS_OF
     from leadflow.operators import intake
     src = _split(spark, small_tables, "mail_messages", 3, order="received_at")
-    got = jobs.stream_leads(spark, small_tables, source=src, max_files_per_trigger=1,
-                            state_root=tempfile.mkdtemp(prefix="leadflow-state-"))
-    outcomes, _ = intake.ingest_leads(read_table(spark, small_tables, "leads"),
-                                      read_table(spark, small_tables, "mail_messages"), SNAPSHOT_AS_OF)
+    state = tempfile.mkdtemp(prefix="leadflow-state-")
+    got = jobs.stream_leads(spark, small_tables, source=src, max_files_per_trigger=1, state_root=state)
+    outcomes, inserted = intake.ingest_leads(read_table(spark, small_tables, "leads"),
+                                             read_table(spark, small_tables, "mail_messages"), SNAPSHOT_AS_OF)
     assert _arrivals(got) == _arrivals(outcomes)
+    built = jobs.stream_leads_table(spark, small_tables, state)
+    assert sorted(r.message_id for r in built.collect()) == sorted(
+        r.message_id for r in read_table(spark, small_tables, "leads").unionByName(inserted).collect())
 
 
 def test_presence_spans_merge_late_beats(spark, small_tables):
