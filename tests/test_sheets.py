@@ -65,3 +65,31 @@ def test_status_inference_and_consolidation(spark):
     assert s == {"k1": ("contactos", "leads_descartados", 2), "mig_leads_seguimiento_3": ("leads_seguimiento",) * 2 + (1,)}
     k1 = merged.filter("message_id = 'k1'").first()
     assert (k1.nombre, k1.estado, k1.fecha_gmail.day) == ("B", "CERRADO", 1)
+
+
+def test_release_history_last_line_wins_and_unknown_keys_are_reported(spark):
+    from tests.builders import table
+    header = ["Fecha", "MessageId", "Agente", "LiberadoPor", "Motivo"]
+    rows = [("leads_liberados", 1, header),
+            ("leads_liberados", 2, ["1/11/2026 10:00", "k1", "a", "a@x", "motivo uno"]),
+            ("leads_liberados", 5, ["2/11/2026", "k1", "a", "b@x", None]),
+            ("leads_liberados", 3, ["3/11/2026", "", "a", "c@x", "x"]),
+            ("leads_liberados", 4, ["3/11/2026", "ghost", "a", "c@x", "y"])]
+    leads = table(spark, "leads", [{"message_id": "k1", "estado": "NUEVO", "liberado_motivo": "old"},
+                                   {"message_id": "k2", "estado": "NUEVO", "liberado_motivo": "keep"}])
+    out, patched = im.apply_release_history(spark.createDataFrame(rows, ROWS), leads)
+    got = {r.message_id: (r.liberado_por, r.liberado_en, r.liberado_motivo, r.known) for r in out.collect()}
+    assert got == {"k1": ("b@x", datetime(2026, 11, 2, 3, 0), None, True),
+                   "ghost": ("c@x", datetime(2026, 11, 3, 3, 0), "y", False)}
+    after = {r.message_id: r.liberado_motivo for r in patched.collect()}
+    assert after == {"k1": None, "k2": "keep"}
+
+
+def test_missing_keys_and_default_times(spark):
+    header = ["MessageId", "Fecha Gmail", "FechaCierre"]
+    rows = [("contactos", 1, header), ("contactos", 4, ["  ", "5/11/2026", None]),
+            ("contactos", 5, ["k", None, "6/11/2026 08:00"])]
+    got = {r.file_row: (r.message_id, r.created_at, r.updated_at)
+           for r in im.fill_record_defaults(spark.createDataFrame(rows, ROWS), SNAPSHOT_AS_OF).collect()}
+    assert got == {4: ("mig_contactos_4", datetime(2026, 11, 5, 3, 0), datetime(2026, 11, 5, 3, 0)),
+                   5: ("k", datetime(2026, 12, 1, 2, 59, 59), datetime(2026, 11, 6, 11, 0))}
