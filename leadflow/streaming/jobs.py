@@ -175,7 +175,6 @@ def stream_sale_guard(spark: SparkSession, tables: str, seconds: float = 60, sta
 
 # --- R4: presence spans ---------------------------------------------------------------------
 
-SPANS_SCHEMA = "email string, span_start timestamp, last_beat timestamp, beats long"
 
 
 def merge_spans(intervals: DataFrame, gap_seconds: float = PRESENCE_GAP_SECONDS) -> DataFrame:
@@ -191,36 +190,50 @@ def merge_spans(intervals: DataFrame, gap_seconds: float = PRESENCE_GAP_SECONDS)
                                               F.sum("beats").alias("beats")).drop("_g")
 
 
+SPAN_ROWS_SCHEMA = "email string, span_start timestamp, last_beat timestamp, beats long, deleted boolean"
+
+
+def _current_spans(rows: DataFrame) -> DataFrame:
+    """Live spans from a delta log of span rows: per (email, span_start) the newest row, unless deleted."""
+    newest = latest(rows.withColumn("_key", F.struct("email", "span_start")), "_key")
+    return newest.filter(~F.col("deleted")).select("email", "span_start", "last_beat", "beats")
+
+
 def stream_presence(spark: SparkSession, tables: str, state_root: str | None = None, source: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Connected spans per agent from heartbeats; a span lasts until 90 s pass without one."""
+    """Connected spans per agent from heartbeats; a span lasts until 90 s pass without one.
+
+    A micro-batch re-merges only the spans its heartbeats can reach (within
+    90 s), writes the merged spans and deletion marks for the spans they
+    replace; spans out of reach are never read again.
+    """
     root = _root(spark, state_root, "stream_presence")
-    spans = BatchLog(spark, root, "spans", SPANS_SCHEMA)
+    spans = BatchLog(spark, root, "spans", SPAN_ROWS_SCHEMA)
     seen = BatchLog(spark, root, "beats", "seq long")
-
-    def current(batch_id: int) -> DataFrame:
-        # Each batch rewrites the spans of the agents it touched; the newest batch per agent wins.
-        rows = spans.before(batch_id)
-        last = rows.groupBy(F.col("email").alias("_e")).agg(F.max("_batch").alias("_b"))
-        return rows.join(last, (F.col("email") == F.col("_e")) & (F.col("_batch") == F.col("_b")), "left_semi") \
-            .drop("_batch")
+    gap = PRESENCE_GAP_SECONDS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = current(batch_id)
         beats = (batch.filter(F.col("kind").isin("touch", "init"))
                  .join(seen.before(batch_id).select(F.col("seq").alias("_s")), F.col("seq") == F.col("_s"),
                        "left_anti").dropDuplicates(["seq"]))
         new = beats.select(normalized_email(F.col("email")).alias("email"), F.col("event_ts").alias("span_start"),
                            F.col("event_ts").alias("last_beat"), F.lit(1).cast("long").alias("beats"))
-        agents = new.select(F.col("email").alias("_e")).distinct()
-        touched = prev.join(agents, F.col("email") == F.col("_e"), "left_semi")
-        spans.write(batch_id, merge_spans(touched.unionByName(new)))
+        reach = new.groupBy(F.col("email").alias("_e")).agg(
+            minus_seconds(F.min("span_start"), gap).alias("_lo"), plus_seconds(F.max("span_start"), gap).alias("_hi"))
+        live = _current_spans(spans.before(batch_id))
+        near = live.join(reach, (F.col("email") == F.col("_e")) & (F.col("last_beat") >= F.col("_lo"))
+                         & (F.col("span_start") <= F.col("_hi"))).select("email", "span_start", "last_beat", "beats")
+        # Spans a new beat actually touches, or that merge with them, are replaced by the merge result.
+        merged = merge_spans(near.unionByName(new))
+        removed = near.join(merged.select(F.col("email").alias("_me"), F.col("span_start").alias("_ms")),
+                            (F.col("email") == F.col("_me")) & (F.col("span_start") == F.col("_ms")), "left_anti")
+        spans.write(batch_id, merged.withColumn("deleted", F.lit(False)).unionByName(
+            removed.withColumn("deleted", F.lit(True))))
         seen.write(batch_id, beats.select("seq"))
 
     _run(table_stream(spark, source or tables, "agent_events", max_files_per_trigger), root, "agent_events", handle)
-    final = current(1 << 62)
-    return final.select("email", "span_start",
-                        plus_seconds(F.col("last_beat"), PRESENCE_GAP_SECONDS).alias("span_end"), "beats")
+    return _current_spans(spans.everything()).select(
+        "email", "span_start", plus_seconds(F.col("last_beat"), gap).alias("span_end"), "beats")
 
 
 # --- R6: SLA alerts -------------------------------------------------------------------------
