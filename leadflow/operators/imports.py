@@ -106,41 +106,48 @@ def import_agents(rows: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         parse_sheet_time(F.col("UltimaActualizacion"), tz).alias("last_assigned"))
 
 
-def infer_lead_status(rows: DataFrame) -> DataFrame:
-    """State and outcome of each lead line, from its columns or from the sheet it came from."""
-    s = read_sheet(rows, LEAD_SHEETS, STATE_COLUMNS)
+def _status(s: DataFrame) -> tuple:
+    """(estado, resultado) columns of lead lines read with STATE_COLUMNS."""
     raw = coalesce_nonempty(F.col("EstadoLead"), F.col("Estado"))
     by_sheet = (F.when(F.col("sheet") == "leads_seguimiento", "SEGUIMIENTO")
                 .when(F.col("sheet").isin("leads_exitosos", "leads_descartados"), "CERRADO").otherwise("NUEVO"))
     estado = F.when(raw.isNotNull() & (F.upper(raw) != ""), F.upper(raw)).otherwise(by_sheet)
     resultado = F.when(F.col("Resultado").isNotNull(), F.col("Resultado")).when(
         F.col("sheet") == "leads_exitosos", "VENTA").when(F.col("sheet") == "leads_descartados", "No Venta")
+    return estado, resultado
+
+
+def infer_lead_status(rows: DataFrame) -> DataFrame:
+    """State and outcome of each lead line, from its columns or from the sheet it came from."""
+    s = read_sheet(rows, LEAD_SHEETS, STATE_COLUMNS)
+    estado, resultado = _status(s)
     return s.select("sheet", "file_row", estado.alias("estado"), resultado.alias("resultado"))
 
 
-def fill_record_defaults(rows: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Message key (else 'mig_<sheet>_<line>') and default creation and update times per lead line."""
-    s = read_sheet(rows, LEAD_SHEETS, KEY_COLUMNS)
+def _defaults(as_of: datetime, tz: str) -> tuple:
+    """(message_id, created_at, updated_at) columns of lead lines read with KEY_COLUMNS."""
     key = coalesce_nonempty(F.col("MessageId"), F.col("message_id_alt"))
     mail = parse_sheet_time(coalesce_nonempty(F.col("FechaGmail"), F.col("Fecha")), tz)
     closed = parse_sheet_time(F.col("FechaCierre"), tz)
-    return s.select("sheet", "file_row",
-                    F.coalesce(key, F.concat(F.lit("mig_"), F.col("sheet"), F.lit("_"),
-                                             F.col("file_row").cast("string"))).alias("message_id"),
-                    F.coalesce(mail, ts_lit(as_of)).alias("created_at"),
-                    F.coalesce(closed, mail, ts_lit(as_of)).alias("updated_at"))
+    message_id = F.coalesce(key, F.concat(F.lit("mig_"), F.col("sheet"), F.lit("_"), F.col("file_row").cast("string")))
+    return message_id, F.coalesce(mail, ts_lit(as_of)), F.coalesce(closed, mail, ts_lit(as_of))
+
+
+def fill_record_defaults(rows: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Message key (else 'mig_<sheet>_<line>') and default creation and update times per lead line."""
+    s = read_sheet(rows, LEAD_SHEETS, KEY_COLUMNS)
+    message_id, created, updated = _defaults(as_of, tz)
+    return s.select("sheet", "file_row", message_id.alias("message_id"), created.alias("created_at"),
+                    updated.alias("updated_at"))
 
 
 def lead_lines(rows: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
     """Every lead line as a typed lead record with (sheet, file_row, sheet_rank)."""
     s = read_sheet(rows, LEAD_SHEETS, LEAD_SHEET_COLUMNS + STATE_COLUMNS + KEY_COLUMNS)
-    status = infer_lead_status(rows).select(F.col("sheet").alias("_st_s"), F.col("file_row").alias("_st_r"),
-                                            F.col("estado").alias("_estado"), F.col("resultado").alias("_resultado"))
-    keys = fill_record_defaults(rows, as_of, tz).select(
-        F.col("sheet").alias("_k_s"), F.col("file_row").alias("_k_r"), F.col("message_id").alias("_key"),
-        "created_at", "updated_at")
-    j = (s.join(status, (F.col("sheet") == F.col("_st_s")) & (F.col("file_row") == F.col("_st_r")))
-         .join(keys, (F.col("sheet") == F.col("_k_s")) & (F.col("file_row") == F.col("_k_r"))))
+    estado, resultado = _status(s)
+    message_id, created, updated = _defaults(as_of, tz)
+    j = s.select("*", estado.alias("_estado"), resultado.alias("_resultado"), message_id.alias("_key"),
+                 created.alias("created_at"), updated.alias("updated_at"))
     rank = F.array_position(F.array(*[F.lit(n) for n in LEAD_SHEETS]), F.col("sheet"))
     times = ["fecha_gmail", "fecha_asignacion", "fecha_cierre", "rellamar_en", "seguimiento_tomado_en",
              "liberado_en"]
