@@ -5,6 +5,11 @@ earlier one of its phone key, never with a sample.  Counting uses running
 totals over the key's timeline (see `ordering.running_total`), so a phone
 number shared by a large share of all leads is split across many tasks
 instead of landing in one window partition.
+
+The 60-second sale guard is order-dependent (a rejected sale opens no
+window): short bursts are decided by an in-memory fold, and groups with a
+long burst by pointer doubling over "next sale at least 60 s later" links,
+which is exact and never puts a burst in one task.
 """
 
 from __future__ import annotations
