@@ -82,3 +82,23 @@ def test_presence_spans_merge_late_beats(spark, small_tables):
     want = jobs.merge_spans(beats)
     assert sorted((r.email, r.span_start, r.beats) for r in got.collect()) == \
         sorted((r.email, r.span_start, r.beats) for r in want.collect())
+
+
+def test_mail_stream_restart_neither_loses_nor_doubles(spark, small_tables):
+    from leadflow.functions.times import SNAPSHOT_AS_OF
+    from leadflow.operators import intake
+    src = _split(spark, small_tables, "mail_messages", 3, order="received_at")
+    state = tempfile.mkdtemp(prefix="leadflow-state-")
+    folder = os.path.join(src, "mail_messages.parquet")
+    last = sorted(os.listdir(folder))[-1]
+    parked = os.path.join(src, "later")
+    os.makedirs(parked)
+    os.rename(os.path.join(folder, last), os.path.join(parked, last))
+    jobs.stream_leads(spark, small_tables, source=src, state_root=state, max_files_per_trigger=1)
+    os.rename(os.path.join(parked, last), os.path.join(folder, last))
+    got = jobs.stream_leads(spark, small_tables, source=src, state_root=state, max_files_per_trigger=1)
+    outcomes, _ = intake.ingest_leads(read_table(spark, small_tables, "leads"),
+                                      read_table(spark, small_tables, "mail_messages"), SNAPSHOT_AS_OF)
+    assert _arrivals(got) == _arrivals(outcomes)
+    built = jobs.stream_leads_table(spark, small_tables, state)
+    assert built.count() == built.select("message_id").distinct().count()
