@@ -105,3 +105,13 @@ def test_long_bursts_take_the_exact_chain_path(spark, tables):
     real = [(r.id, r.agente, r.cliente_telefono, r.created_at) for r in sales.collect()]
     got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(sales, fold_limit=1).collect()}
     assert got == _sequential_guard(real)
+
+
+def test_phone_key_boundaries(spark):
+    rows = [("a", "090000001"), ("b", "9000 0001"), ("c", "123"), ("d", "n/a"), ("e", None), ("f", "")]
+    df = spark.createDataFrame(rows, "message_id string, linea string")
+    got = {r.message_id: (r.phone_key, r.matchable) for r in dedup.add_phone_keys(df).collect()}
+    assert got == {"a": ("90000001", True), "b": ("90000001", False), "c": ("123", True),
+                   "d": (None, False), "e": (None, False), "f": (None, False)}
+    norm = {r.message_id: r.matchable for r in dedup.add_phone_keys(df, normalize_stored=True).collect()}
+    assert norm == {"a": True, "b": True, "c": True, "d": False, "e": False, "f": False}
