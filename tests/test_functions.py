@@ -29,7 +29,7 @@ def test_keyless_sales_collapse_in_latest_but_survive_dedupe(spark):
         {"id": "s2", "agente": "a@x", "message_id": None, "created_at": at(2)},
         {"id": "s3", "agente": "a@x", "message_id": "k", "created_at": at(3)},
         {"id": "s0", "agente": "b@x", "message_id": "k", "created_at": at(0)}])
-    latest = sorted((r.agente, r.message_id, r.id, r.position) for r in latest_sales(sales).collect())
-    assert latest == [("a@x", None, "s2", 2), ("a@x", "k", "s3", 1), ("b@x", "k", "s0", 1)]
+    latest = {(r.agente, r.message_id, r.id, r.position) for r in latest_sales(sales).collect()}
+    assert latest == {("a@x", None, "s2", 2), ("a@x", "k", "s3", 1), ("b@x", "k", "s0", 1)}
     kept = sorted((r.id, r.removed) for r in dedupe_sales(sales).collect())
     assert kept == [("s0", 1), ("s1", 0), ("s2", 0)]
