@@ -2,12 +2,47 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadflow.llm import quality
+from leadflow.llm import bpe, quality, secret_scan
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: word and repetition measures, and whether line-first cleaning keeps it."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return quality.score_lines(docs).drop("text")
+
+
+def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document: token count and digests of its ids and of the text decoded from them.
+
+    `tokenizer` is the path of a byte-level BPE file, by default byte_bpe_50k.json in TOKENIZER_DIR.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        content = file.read()
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    ids = bpe.encode(docs, content).select(
+        "doc_id", "ids", bpe.count_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256")
+    )
+    return bpe.decode(ids, content).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: secrets by kind, a digest of the pattern matches, and all spans as text."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
+    found = secret_scan.scan(docs)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    show = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ","
+    )
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(show(F.filter("spans", lambda s: s.kind != "key")), 256).alias("base_sha256"),
+        show("spans").alias("spans"),
+        F.size(F.filter("spans", lambda s: s.example)).cast("long").alias("n_examples"),
+    )
