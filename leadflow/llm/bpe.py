@@ -22,7 +22,9 @@ from tokenizers import Tokenizer
 from leadflow.llm.arrow_text import add_columns, text_bytes
 
 #: Pieces remembered by a Python worker (about 150 bytes each); beyond that it starts anew.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 200_000
+#: New pieces given to the tokenizer at once.
+NEW_PIECES = 10_000
 #: Tokens decoded at once.
 DECODE_TOKENS = 1 << 20
 
@@ -95,9 +97,11 @@ class _Pieces:
         pieces = [whole[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        if new := list(set(pieces).difference(self.known)):
-            found = self.model.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
+        new = list(set(pieces).difference(self.known))
+        for k in range(0, len(new), NEW_PIECES):
+            own = new[k : k + NEW_PIECES]
+            found = self.model.encode_batch_fast([p.decode() for p in own], add_special_tokens=False)
+            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(own, found))
         ids = list(map(self.known.__getitem__, pieces))
         bounds = np.searchsorted(at, starts).tolist()
         return [b"".join(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]

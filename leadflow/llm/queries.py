@@ -7,7 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, quality, secret_scan
+from leadflow.llm import bpe, language_id, quality, secret_scan
+
+
+def fold(key: str, folds: int):
+    """A fixed fold of each row: crc32 of the key as text, modulo `folds`; a null key counts as ''."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,3 +51,10 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         show("spans").alias("spans"),
         F.size(F.filter("spans", lambda s: s.example)).cast("long").alias("n_examples"),
     )
+
+
+def document_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its language as learned from four of five folds, and how certain that is."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("held_out", fold("doc_id", 5) == 0)
+    samples = language_id.language_samples(docs.where(~F.col("held_out")))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), samples).drop("text")
