@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, language_id, quality, secret_scan
+from leadflow.llm import bpe, language_id, mixing, quality, secret_scan
+from leadflow.session import checkpoint_root
 
 
 def fold(key: str, folds: int):
@@ -58,3 +59,20 @@ def document_language(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("held_out", fold("doc_id", 5) == 0)
     samples = language_id.language_samples(docs.where(~F.col("held_out")))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), samples).drop("text")
+
+
+def source_weights(sources: list[str | None]) -> list[float]:
+    """5, 2 and 1 by turns, in the order of the sources."""
+    return [(5.0, 2.0, 1.0)[k % 3] for k in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its words, those of its source, the source's target, and the words the mix takes."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    checkpoint_root(spark)
+    sized = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    blocks, sources = mixing.mix(sized, source_weights)
+    taken = mixing.taken_words(sized, blocks).alias("d")
+    same = F.col("d.source").eqNullSafe(F.col("s.source"))
+    return taken.join(F.broadcast(sources.alias("s")), same).select("doc_id", "size", "source_size", "target", "taken")
