@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, language_id, mixing, quality, secret_scan
+from leadflow.llm import bpe, language_id, mixing, quality, secret_scan, toxicity
 from leadflow.session import checkpoint_root
 
 
@@ -76,3 +76,13 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     taken = mixing.taken_words(sized, blocks).alias("d")
     same = F.col("d.source").eqNullSafe(F.col("s.source"))
     return taken.join(F.broadcast(sources.alias("s")), same).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how likely it is toxic, as learned from the labels of four of five folds."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
+    labels = spark.read.parquet(f"{tables}/labels.parquet").dropna(subset=["doc_id", "toxic"])
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    fitted = toxicity.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    scored = toxicity.score(docs, fitted)
+    return scored.select("doc_id", "held_out", "score", toxicity.verdict(F.col("score")).alias("predicted"))
