@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, language_id, mixing, quality, secret_scan, toxicity
+from leadflow.llm import bpe, language_id, mixing, ngram_join, quality, secret_scan, toxicity
 from leadflow.session import checkpoint_root
 
 
@@ -86,3 +86,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     fitted = toxicity.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     scored = toxicity.score(docs, fitted)
     return scored.select("doc_id", "held_out", "score", toxicity.verdict(F.col("score")).alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its distinct word 5-grams and the smallest document that links of 75 % reach."""
+    return ngram_join.components(spark.read.parquet(f"{tables}/documents.parquet"))
