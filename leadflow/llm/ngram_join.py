@@ -159,8 +159,8 @@ def link_sets(rows: DataFrame, near: DataFrame) -> DataFrame:
     sets = add_columns(texts, "text", "set_id long, n long, ngrams array<long>", collect).drop("text").checkpoint()
     prefix = rare_prefix(sets).checkpoint()
 
-    # First each set meets one other for each n-gram of its prefix; that joins most groups.
-    hubs = prefix.groupBy("ngram").agg(F.min(F.struct("set_id", "n", "place")).alias("hub"), F.count(F.lit(1)).alias("sets"))
+    # First each set meets the most central one that has an n-gram of its prefix; that joins most groups.
+    hubs = prefix.groupBy("ngram").agg(F.max(F.struct("central", "set_id", "n", "place")).alias("hub"), F.count(F.lit(1)).alias("sets"))
     met = prefix.join(hubs.where("sets > 1"), "ngram").where(F.col("set_id") != F.col("hub.set_id"))
     met = met.where(may_link(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")))
     links = verified(met.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct(), sets).checkpoint()
@@ -187,16 +187,19 @@ def may_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
 def rare_prefix(sets: DataFrame) -> DataFrame:
     """The n-grams of each set of which similar sets must share one: its rarest, without those no other has.
 
-    `place` is that of the n-gram in the set, rarest first.
+    `place` is that of the n-gram in the set, rarest first. `central` is higher the more sets have the
+    n-grams of this one: of a group of near copies, the text that the others vary comes first.
     """
     each = sets.select("set_id", "n", F.explode("ngrams").alias("ngram"))
     common = each.groupBy("ngram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     held = each.join(common, "ngram")
     own = Window.partitionBy("set_id")
-    ranked = held.withColumn("rank", F.row_number().over(own.orderBy("df", "ngram"))).withColumn("held", F.count(F.lit(1)).over(own))
+    ranked = held.withColumn("rank", F.row_number().over(own.orderBy("df", "ngram"))).withColumns({
+        "held": F.count(F.lit(1)).over(own), "central": F.round(F.sum(F.log("df")).over(own) / F.col("n"), 6),
+    })
     ranked = ranked.withColumn("place", (F.col("n") - F.col("held") + F.col("rank")).cast("long"))
     length = F.col("n") - F.ceil(SIMILAR * F.col("n") / 100) + 1
-    return ranked.where(F.col("place") <= length).select("ngram", "set_id", "n", "place")
+    return ranked.where(F.col("place") <= length).select("ngram", "set_id", "n", "place", "central")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
