@@ -84,11 +84,12 @@ def shared_ngrams(rows: DataFrame, sized: DataFrame) -> DataFrame:
                 yield _fragments(ngram_sets(part.column("text")), fragments)
 
     def count(table: pa.Table) -> pa.Table:
-        return _count_fragment(table)
+        return _count_fragment(table, fragments)
 
+    # Counts travel packed by ranges of sets, since a set has some in most fragments.
     parts = rows.select("text").mapInArrow(cut, "fragment int, owners binary, counts binary, ngrams binary")
-    counted = parts.groupBy("fragment").applyInArrow(count, "set_id long, shared long")
-    return counted.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = parts.groupBy("fragment").applyInArrow(count, "part int, set_ids binary, counts binary")
+    return counted.groupBy("part").applyInArrow(_sum_counts, "set_id long, shared long")
 
 
 def _fragments(sets: list[np.ndarray], fragments: int) -> pa.RecordBatch:
@@ -124,8 +125,11 @@ def _fragments(sets: list[np.ndarray], fragments: int) -> pa.RecordBatch:
     )
 
 
-def _count_fragment(table: pa.Table) -> pa.Table:
-    """For each set, its n-grams in the fragment that another set has too, and what its batch knew."""
+def _count_fragment(table: pa.Table, parts: int) -> pa.Table:
+    """For each set, its n-grams in the fragment that another set has too, and what its batch knew.
+
+    The sets are dealt into so many parts by their number.
+    """
     rows = [
         (np.frombuffer(o, "i8"), np.frombuffer(c, "i4"), None if g is None else np.frombuffer(g, "u4"))
         for o, c, g in zip(*(table.column(n).to_pylist() for n in ("owners", "counts", "ngrams")))
@@ -143,8 +147,24 @@ def _count_fragment(table: pa.Table) -> pa.Table:
     found = owner[shared & (owner != _SEVERAL)]
     ids, counts = np.unique(found, return_counts=True)
     ids = np.concatenate([ids, *(o for o, _ in known)])
-    counts = np.concatenate([counts, *(c for _, c in known)]).astype(np.int64)
-    return pa.table({"set_id": ids[counts > 0], "shared": counts[counts > 0]})
+    counts = np.concatenate([counts, *(c for _, c in known)])
+    order = np.argsort(ids % parts, kind="stable")
+    ids, counts = ids[order], counts[order]
+    edges = np.searchsorted(ids % parts, np.arange(parts + 1)).tolist()
+    spans = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    return pa.table({
+        "part": pa.array([k for k, _, _ in spans], pa.int32()),
+        "set_ids": pa.array([ids[a:b].astype("i8").tobytes() for _, a, b in spans], pa.binary()),
+        "counts": pa.array([counts[a:b].astype("i4").tobytes() for _, a, b in spans], pa.binary()),
+    })
+
+
+def _sum_counts(table: pa.Table) -> pa.Table:
+    """Each set of a part with the sum of its counts."""
+    ids = np.concatenate([np.frombuffer(x, "i8") for x in table.column("set_ids").to_pylist()])
+    counts = np.concatenate([np.frombuffer(x, "i4") for x in table.column("counts").to_pylist()])
+    sets, which = np.unique(ids, return_inverse=True)
+    return pa.table({"set_id": sets, "shared": np.bincount(which, counts, len(sets)).astype(np.int64)})
 
 
 def link_sets(rows: DataFrame, near: DataFrame) -> DataFrame:
