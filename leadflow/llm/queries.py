@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, language_id, mixing, ngram_join, quality, secret_scan, toxicity
+from leadflow.llm import bpe, language_id, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
 from leadflow.session import checkpoint_root
 
 
@@ -91,3 +91,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its distinct word 5-grams and the smallest document that links of 75 % reach."""
     return ngram_join.components(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(spark.read.parquet(f"{tables}/embeddings.parquet"), lambda key: key % 50 == 0)
