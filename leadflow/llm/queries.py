@@ -22,13 +22,15 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     return quality.score_lines(docs).drop("text")
 
 
-def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
-    """Per document: token count and digests of its ids and of the text decoded from them.
+def tokenizer_content(path: str | None = None) -> str:
+    """A byte-level BPE file of the tokenizers library, by default byte_bpe_50k.json in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        return file.read()
+
 
-    `tokenizer` is the path of a byte-level BPE file, by default byte_bpe_50k.json in TOKENIZER_DIR.
-    """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
-        content = file.read()
+def bpe_round_trip(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document: token count and digests of its ids and of the text decoded from them."""
+    content = tokenizer_content(tokenizer)
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     ids = bpe.encode(docs, content).select(
         "doc_id", "ids", bpe.count_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256")
