@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, language_id, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
+from leadflow.llm import bpe, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
 from leadflow.session import checkpoint_root
 
 
@@ -98,3 +98,10 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest(spark.read.parquet(f"{tables}/embeddings.parquet"), lambda key: key % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: log10 probabilities under word counts and under the model, learned from six of seven folds."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "text")
+    docs = docs.withColumn("learned", ~F.col("held_out"))
+    return maxent.score(docs, maxent.fit(docs.where("learned").select("text")), "learned").drop("learned")
