@@ -24,7 +24,7 @@ CLASSES = 1 + FREQUENT + ENDINGS
 #: Rows of hashed features; the last one counts for every word.
 ROWS = 1 << 13
 #: Tokens per gradient step, and its length.
-STEP_TOKENS, RATE = 8192, 0.15
+STEP_TOKENS, RATE = 1024, 0.5
 #: Words that make up over one in so many characters are frequent; all tasks know their counts.
 COMMON_CHARS = 40_000
 #: Bytes of text whose words one task counts.
@@ -135,7 +135,7 @@ def learned(texts: DataFrame, model: Model) -> Model:
     """The model with the mean of the weights that tasks learn on their texts, by their tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, seen = model.weights.copy(), np.full(model.weights.shape, 1e-4, np.float32), 0
+        weights, squares, seen = model.weights.copy(), np.full(ROWS, 1e-4, np.float32), 0
         for batch in batches:
             for part in slices(batch, "text"):
                 features, classes, _ = contexts(*tokens_of(part.column("text")), model)
@@ -171,26 +171,40 @@ def contexts(hashes: np.ndarray, endings: np.ndarray, bounds: np.ndarray, model:
     two = np.append(_END, one[:-1])[: len(words)]
     two = np.where(one == _END, _END, two)
     keys = np.stack([one * np.uint64(3), mix(one) + two, two * np.uint64(5) + np.uint64(1)], 1)
-    return (mix(keys) % np.uint64(ROWS - 1)).astype(np.int64), classes, np.where(known, common, -1)
+    return (mix(keys) % np.uint64(ROWS - 1)).astype(np.uint16), classes, np.where(known, common, -1)
+
+
+def _totals(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Summed weights [token, class], at most 0."""
+    total = weights.take(features[:, 0], 0)
+    for column in range(1, features.shape[1]):
+        total += weights.take(features[:, column], 0)
+    total += weights[-1]
+    total -= total.max(1, keepdims=True)
+    return total
 
 
 def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural log-probabilities [token, class]."""
-    total = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]] + weights[-1]
-    total -= total.max(1, keepdims=True)
-    return total - np.log(np.exp(total).sum(1, keepdims=True))
+    total = _totals(weights, features)
+    total -= np.log(np.exp(total).sum(1, keepdims=True))
+    return total
 
 
 def step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step, each weight at its own rate."""
-    miss = np.exp(class_logits(weights, features))
+    """One gradient step, each row of weights at its own rate."""
+    miss = _totals(weights, features)
+    np.exp(miss, out=miss)
+    miss /= miss.sum(1, keepdims=True)
     miss[np.arange(len(classes)), classes] -= 1
-    for column in range(features.shape[1]):
-        order = np.argsort(features[:, column], kind="stable")
-        rows, begins = np.unique(features[order, column], return_index=True)
-        slope = np.add.reduceat(miss[order], begins, axis=0)
-        squares[rows] += slope * slope
-        weights[rows] -= RATE * slope / np.sqrt(squares[rows])
+    for column in features.T:
+        order = np.argsort(column, kind="stable")
+        column = column[order]
+        begins = np.flatnonzero(np.append(True, column[1:] != column[:-1]))
+        rows, slope = column[begins], np.add.reduceat(miss.take(order, 0), begins, axis=0)
+        squares[rows] += np.einsum("ij,ij->i", slope, slope)
+        slope *= (RATE / np.sqrt(squares[rows]))[:, None]
+        weights[rows] -= slope
 
 
 def score(docs: DataFrame, model: Model, training: str, text: str = "text") -> DataFrame:
