@@ -144,7 +144,8 @@ def mix(docs: DataFrame, weigh, row: str = "row", source: str = "source", size:
     slots = slots.select(
         "shard", (F.col("from_slot") + F.col("k")).alias("slot"), "place", shuffled(draw % F.col("blocks"), "blocks", key).alias("block")
     )
-    return slots.join(pieces, ["place", "block"]).select("shard", "slot", "row", "first", "words"), sources.drop("place", "blocks")
+    # Spark takes exploded rows for few and would broadcast them, though they grow with the input.
+    return slots.join(pieces.hint("merge"), ["place", "block"]).select("shard", "slot", "row", "first", "words"), sources.drop("place", "blocks")
 
 
 def taken_words(docs: DataFrame, blocks: DataFrame, row: str = "row") -> DataFrame:
