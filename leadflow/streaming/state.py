@@ -8,7 +8,6 @@ half-written snapshot is never read (only folders with `_SUCCESS` count).
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +17,9 @@ from pyspark.sql import types as T
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if path.startswith("/") else None
-
-
 def _list_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids with a complete snapshot under `folder` (local or any Hadoop file system)."""
-    local = _local(folder)
+    """Batch ids with a complete snapshot under `folder` on the file system that Spark writes it to."""
     ids = []
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        for name in os.listdir(local):
-            m = _BATCH.match(name)
-            if m and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-                ids.append(int(m.group(1)))
-        return sorted(ids)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(folder)

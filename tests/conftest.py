@@ -26,7 +26,7 @@ def spark():
         # Run every ordered computation through the sliced (large-input) path.
         session.conf.set(SMALL_INPUT_CONF, "0")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadflow-tests-"))
     yield session
     session.stop()
 
