@@ -203,7 +203,7 @@ def import_sales(rows: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> Data
 
     The product stays as written; keyless rows get 'sale_<line>'.
     """
-    s = read_sheet(rows, SALES_SHEET, SALE_SHEET_COLUMNS).filter(
+    s = read_sheet(rows, SALES_SHEET, SALE_SHEET_COLUMNS, own_positions=True).filter(
         F.col("agente").isNotNull() & (F.col("agente") != ""))
     time_cols = [c for c, _, _ in SALE_SHEET_COLUMNS
                  if c in {f.name for f in schemas.SALES.fields if f.dataType == schemas.TS}]

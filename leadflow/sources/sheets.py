@@ -67,11 +67,13 @@ Wanted = Sequence[tuple[str, Sequence[str], int | None]]
 
 
 def read_sheet(rows: DataFrame, sheets: str | Sequence[str], wanted: Wanted,
-               headerless: frozenset = HEADERLESS) -> DataFrame:
+               headerless: frozenset = HEADERLESS, own_positions: bool = False) -> DataFrame:
     """Data lines of `sheets` with one trimmed string column per wanted (column, names, position).
 
     Line 1 is the header of every sheet not in `headerless` and is never
-    data.  An empty or NULL cell gives NULL; a blank one ''.
+    data.  An empty or NULL cell gives NULL; a blank one ''.  With
+    `own_positions`, a position whose header names another wanted column is
+    no fallback.
     """
     names = [sheets] if isinstance(sheets, str) else list(sheets)
     mine = rows.filter(F.col("sheet").isin(*names))
@@ -79,12 +81,18 @@ def read_sheet(rows: DataFrame, sheets: str | Sequence[str], wanted: Wanted,
     headers = (mine.filter(has_header & (F.col("file_row") == 1))
                .dropDuplicates(["sheet"]).select(F.col("sheet").alias("_ss"), F.col("cells").alias("_h")))
     found = header_positions(headers, wanted)
+    def fallback(pos: int | None) -> Column:
+        if pos is None or not own_positions:
+            return F.lit(pos).cast("int")
+        taken = F.coalesce(F.array_contains(F.map_values("_pos"), F.lit(pos)), F.lit(False))
+        return F.when(~taken, F.lit(pos))
+
     # One row per sheet: the position of every wanted column (header match, else fallback).
     sheet_list = mine.sparkSession.createDataFrame([(n,) for n in names], "_sheet string")
     positions = sheet_list.join(found, F.col("_sheet") == F.col("_ss"), "left").select(
         "_sheet", F.array(*[
             F.coalesce(F.col("_pos")[col].cast("int"),
-                       F.lit(pos).cast("int") if pos is not None else F.lit(None).cast("int"))
+                       fallback(pos))
             for col, _, pos in wanted]).alias("_idx"))
     data = mine.filter(~(has_header & (F.col("file_row") == 1)))
     j = data.join(F.broadcast(positions), F.col("sheet") == F.col("_sheet"))
