@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 #: Bytes of text handled at once; a longer text still comes whole.
 SLICE_BYTES = 1 << 20
 
+#: Data that Spark hands to a Python worker at once, unless the session sets it. Spark's own default
+#: is a number of rows, and ten thousand texts can be of any size.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -31,6 +35,7 @@ def add_columns(df: DataFrame, text: str, ddl: str, compute: Callable[[pa.Array]
 
     Null texts arrive as null. A column of df with the name of a new one is replaced.
     """
+    bound_batches(df)
     new = StructType.fromDDL(ddl)
     taken = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in taken]
@@ -48,6 +53,13 @@ def add_columns(df: DataFrame, text: str, ddl: str, compute: Callable[[pa.Array]
     return source.select(*dict.fromkeys([*keep, text])).mapInArrow(run, StructType(kept + list(new)))
 
 
+def bound_batches(df: DataFrame) -> None:
+    """Has the session of df send texts to Python in batches of BATCH_BYTES, unless it sets another size."""
+    conf = df.sparkSession.conf
+    if BATCH_SETTING not in conf.getAll:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about `size` bytes of text each, one row at least."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), np.int64))
