@@ -116,15 +116,6 @@ def phone_matches(leads: DataFrame, as_of: datetime, hours: float = 24) -> DataF
                          ids.alias("matches"))
 
 
-# Fold of one burst of sales of an agent and phone key: a sale is rejected when the
-# last accepted matchable sale is less than the window old; rejected sales leave it.
-_FOLD = """aggregate(_items, named_struct('last', CAST(NULL AS BIGINT), 'rej', CAST(array() AS ARRAY<STRING>)),
-  (acc, x) -> IF(acc.last IS NOT NULL AND x.t - acc.last < {window},
-                 named_struct('last', acc.last, 'rej', concat(acc.rej, array(x.id))),
-                 named_struct('last', IF(x.m, x.t, acc.last), 'rej', acc.rej)),
-  acc -> acc.rej)"""
-
-
 def _accepted_chain(nodes: DataFrame, window_us: int) -> DataFrame:
     """Ids of the accepted sales among `nodes` (matchable sales: _gk, _id, _t), by pointer doubling.
 
@@ -159,15 +150,13 @@ def _accepted_chain(nodes: DataFrame, window_us: int) -> DataFrame:
 
 
 def suppress_repeat_sales(sales: DataFrame, seconds: float = 60, phone: str = "cliente_telefono",
-                          arrival: str = "created_at", key: str = "id", fold_limit: int = 1000) -> DataFrame:
+                          arrival: str = "created_at", key: str = "id") -> DataFrame:
     """Decide each sale in (arrival, id) order: rejected when the same agent has an accepted sale
     of the same phone key (matchable) less than `seconds` earlier.  Rejected sales start no window.
 
     A gap of `seconds` or more since the previous sale of the agent and key
-    ends a burst.  Bursts of up to `fold_limit` sales are decided by an
-    ordered fold over the burst; groups with a longer burst are decided
-    exactly by `_accepted_chain`, so no burst is ever folded in one task
-    however long it is.
+    ends a burst.  A burst of one sale is accepted; those of more are decided
+    by `_accepted_chain`, so none is ever held by one task however long it is.
     """
     window_us = int(round(seconds * MICROS_PER_SECOND))
     keyed = add_phone_keys(sales.select(key, "agente", phone, arrival), phone=phone)
@@ -179,32 +168,17 @@ def suppress_repeat_sales(sales: DataFrame, seconds: float = 60, phone: str = "c
     starts = prev.withColumn("_start", (F.col("prev__t").isNull()
                                         | (F.col("_t") - F.col("prev__t") >= window_us)).cast("int"))
     bursts = running_total(starts, order, "_burst", F.col("_start"), ["agente", "phone_key"])
-    sizes = bursts.groupBy("agente", "phone_key", "_burst").agg(F.count(F.lit(1)).alias("_n"))
-    long_groups = (sizes.filter(F.col("_n") > fold_limit).select(F.col("agente").alias("_la"),
-                                                                F.col("phone_key").alias("_lk")).distinct())
-    is_long = (F.col("agente") == F.col("_la")) & (F.col("phone_key") == F.col("_lk"))
-    short = (bursts.join(long_groups, is_long, "left_anti")
-             .join(sizes.filter(F.col("_n") > 1).select(F.col("agente").alias("_sa"), F.col("phone_key").alias("_sk"),
-                                                        F.col("_burst").alias("_sb")),
-                   (F.col("agente") == F.col("_sa")) & (F.col("phone_key") == F.col("_sk"))
-                   & (F.col("_burst") == F.col("_sb")), "left_semi"))
-    folded = (short.groupBy("agente", "phone_key", "_burst")
-              .agg(F.collect_list(F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"),
-                                           F.col("matchable").alias("m"))).alias("_items"))
-              .select(F.explode(F.expr(_FOLD.format(window=window_us).replace(
-                  "_items", "array_sort(_items)"))).alias("_rej")))
-    rejected = folded
-    if long_groups.limit(1).count() > 0:
-        long_rows = bursts.join(long_groups, is_long, "left_semi").withColumn(
-            "_gk", F.concat_ws("\u0001", "agente", "phone_key"))
-        chain = _accepted_chain(long_rows.filter("matchable").select("_gk", "_id", "_t"), window_us)
-        on_chain = long_rows.join(chain.select(F.col("_id").alias("_cid"), F.lit(True).alias("_on")),
-                                  F.col("_id") == F.col("_cid"), "left")
-        counted = window_matches(on_chain.select(F.col("_id").alias("rid"), F.col("_gk").alias("phone_key"),
-                                                 F.coalesce(F.col("_on"), F.lit(False)).alias("w"),
-                                                 F.timestamp_micros("_t").alias("ts")),
-                                 seconds, weight="w")
-        rejected = rejected.unionByName(counted.filter(F.col("match_count") > 0).select(F.col("rid").alias("_rej")))
-    rejected = rejected.distinct()
+    named = bursts.withColumn("_gk", F.concat_ws("\u0001", "agente", "phone_key", F.col("_burst").cast("string")))
+    several = named.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_gk")
+    rows = materialize(sales.sparkSession, named.join(several, "_gk", "left_semi")
+                       .select("_gk", "_id", "_t", "matchable"), "sale_bursts")
+    chain = _accepted_chain(rows.filter("matchable").select("_gk", "_id", "_t"), window_us)
+    on_chain = rows.join(chain.select(F.col("_id").alias("_cid"), F.lit(True).alias("_on")),
+                         F.col("_id") == F.col("_cid"), "left")
+    counted = window_matches(on_chain.select(F.col("_id").alias("rid"), F.col("_gk").alias("phone_key"),
+                                             F.coalesce(F.col("_on"), F.lit(False)).alias("w"),
+                                             F.timestamp_micros("_t").alias("ts")),
+                             seconds, weight="w")
+    rejected = counted.filter(F.col("match_count") > 0).select(F.col("rid").alias("_rej")).distinct()
     out = sales.select(key).join(rejected, F.col(key) == F.col("_rej"), "left")
     return out.select(key, F.col("_rej").isNull().alias("accepted"))

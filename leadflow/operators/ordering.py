@@ -7,8 +7,10 @@ by a hot key, sends every row of the table (or of that key) to one task.
 1. range-partition on (group, order): the composite key is unique, so even
    a key that holds a third of all rows is cut into many range partitions;
 2. a running total inside each (range partition, group) slice;
-3. the totals of earlier slices of the same group, from a table with one
-   row per slice, added back by a join on (partition, group).
+3. the totals of earlier slices of the same group, added back by a join on
+   (partition, group).  Only the first group of a range partition can
+   continue from an earlier one, so that table has at most one row per
+   partition and is broadcast.
 
 The tagged slices are checkpointed to the shared checkpoint folder: the
 partition tag is physical, so every later read must see the same tags, and
@@ -16,8 +18,6 @@ the checkpoint also cuts the lineage for retries.
 
 Positions are running counts; windowed counts are differences of running
 totals.  Both are exact and independent of the number of partitions.
-Inputs whose estimated size is below `SMALL_INPUT_BYTES` skip the slicing
-and use a plain window, since one task holding all of them stays small.
 """
 
 from __future__ import annotations
@@ -31,28 +31,11 @@ from leadflow.session import checkpoint_root
 
 _PID, _CUM, _TOT, _PRIOR = "_rt_pid", "_rt_cum", "_rt_tot", "_rt_prior"
 
-# Inputs the planner estimates below this size take a plain window: even one task
-# holding all of it stays small.  Larger inputs take the sliced path.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-SMALL_INPUT_CONF = "spark.leadflow.smallWindowBytes"
-
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _is_small(df: DataFrame) -> bool:
-    """True when the optimizer's size estimate of `df` is below the small-input limit."""
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_CONF, str(SMALL_INPUT_BYTES)))
-    if limit <= 0:
-        return False
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return False
-    return size < limit
-
-
 def running_total(df: DataFrame, order: Sequence[Column], name: str,
                   value: Column | None = None, group: Sequence[str] = (),
                   inclusive: bool = True, partitions: int | None = None) -> DataFrame:
@@ -65,13 +48,6 @@ def running_total(df: DataFrame, order: Sequence[Column], name: str,
     n = partitions or _partitions(df)
     val = F.coalesce((value if value is not None else F.lit(1)).cast("long"), F.lit(0))
     group_cols = [F.col(g) for g in group]
-    if _is_small(df):
-        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                        Window.currentRow)
-        total = F.sum(val).over(w)
-        if not inclusive:
-            total = total - val
-        return df.withColumn(name, total)
     ranged = (df.withColumn("_rt_val", val)
                 .repartitionByRange(n, *group_cols, *order)
                 .withColumn(_PID, F.spark_partition_id()))
@@ -88,10 +64,10 @@ def running_total(df: DataFrame, order: Sequence[Column], name: str,
     renamed = [f"_rt_k{i}" for i in range(len(slice_keys))]
     priors = totals.select(
         *[F.col(k).alias(r) for k, r in zip(slice_keys, renamed)],
-        F.coalesce(F.sum(_TOT).over(prior_w), F.lit(0)).alias(_PRIOR))
+        F.sum(_TOT).over(prior_w).alias(_PRIOR)).filter(F.col(_PRIOR).isNotNull())
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(slice_keys, renamed)]
-    joined = sliced.join(priors, cond, "inner").drop(*renamed)
-    total = F.col(_CUM) + F.col(_PRIOR)
+    joined = sliced.join(F.broadcast(priors), cond, "left").drop(*renamed)
+    total = F.col(_CUM) + F.coalesce(F.col(_PRIOR), F.lit(0))
     if not inclusive:
         total = total - F.col("_rt_val")
     return joined.withColumn(name, total).drop(_PID, _CUM, _PRIOR, "_rt_val")
@@ -109,17 +85,6 @@ def running_aggregates(df: DataFrame, order: Sequence[Column], group: Sequence[s
     """
     n = partitions or _partitions(df)
     group_cols = [F.col(g) for g in group]
-    if _is_small(df):
-        upto_w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                             Window.currentRow)
-        before_w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        outs = {}
-        for name, v, kind in specs:
-            if kind == "sum":
-                outs[name] = F.coalesce(F.sum(v).over(upto_w), F.lit(0))
-            else:
-                outs[name] = F.max(v).over(before_w if kind == "max_before" else upto_w)
-        return df.withColumns(outs)
     vals = {f"_ra_v{i}": v for i, (_, v, _) in enumerate(specs)}
     ranged = (df.withColumns(vals).repartitionByRange(n, *group_cols, *order)
               .withColumn(_PID, F.spark_partition_id()))
@@ -140,9 +105,10 @@ def running_aggregates(df: DataFrame, order: Sequence[Column], group: Sequence[s
     renamed = [f"_ra_k{i}" for i in range(len(slice_keys))]
     priors = totals.select(*[F.col(k).alias(r) for k, r in zip(slice_keys, renamed)], *[
         (F.sum(f"_ra_t{i}") if kind == "sum" else F.max(f"_ra_t{i}")).over(prior_w).alias(f"_ra_p{i}")
-        for i, (_, _, kind) in enumerate(specs)])
+        for i, (_, _, kind) in enumerate(specs)], F.count(F.lit(1)).over(prior_w).alias("_ra_n")) \
+        .filter("_ra_n > 0").drop("_ra_n")
     cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(slice_keys, renamed)]
-    joined = sliced.join(priors, cond, "inner").drop(*renamed)
+    joined = sliced.join(F.broadcast(priors), cond, "left").drop(*renamed)
     outs = {}
     for i, (name, _, kind) in enumerate(specs):
         loc, pri = F.col(f"_ra_l{i}"), F.col(f"_ra_p{i}")

@@ -10,7 +10,6 @@ import tempfile
 
 import pytest
 
-from leadflow.operators.ordering import SMALL_INPUT_CONF
 from leadflow.session import build_session
 
 
@@ -22,9 +21,6 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session("local[4]", app="leadflow-tests", shuffle_partitions=4, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
-    if os.environ.get("LEADFLOW_FORCE_SLICED"):
-        # Run every ordered computation through the sliced (large-input) path.
-        session.conf.set(SMALL_INPUT_CONF, "0")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadflow-tests-"))
     yield session

@@ -85,7 +85,7 @@ def test_new_leads_flags_equal_the_whole_table_flags(spark, tables):
     assert got and got == {k: whole[k] for k in got}
 
 
-def test_long_bursts_take_the_exact_chain_path(spark, tables):
+def test_long_bursts_equal_the_sequential_rule(spark, tables):
     import random
     random.seed(7)
     # A made-up hot group: one agent selling to one phone every few seconds, plus other groups.
@@ -98,12 +98,10 @@ def test_long_bursts_take_the_exact_chain_path(spark, tables):
         rows.append((f"o{i:04d}", f"ag{i % 7}", f"09{random.randint(0, 3)}000000", T0 + timedelta(seconds=random.randint(0, 900))))
     df = spark.createDataFrame(rows, "id string, agente string, cliente_telefono string, created_at timestamp")
     want = _sequential_guard(rows)
-    for limit in (1000, 1):
-        got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(df, fold_limit=limit).collect()}
-        assert got == want, limit
+    assert {r.id: r.accepted for r in dedup.suppress_repeat_sales(df).collect()} == want
     sales = read_table(spark, tables, "ventas").select("id", "agente", "cliente_telefono", "created_at")
     real = [(r.id, r.agente, r.cliente_telefono, r.created_at) for r in sales.collect()]
-    got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(sales, fold_limit=1).collect()}
+    got = {r.id: r.accepted for r in dedup.suppress_repeat_sales(sales).collect()}
     assert got == _sequential_guard(real)
 
 

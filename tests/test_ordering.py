@@ -1,25 +1,13 @@
-"""Running totals and positions: the sliced path and the small-input path equal a plain window."""
+"""Running totals and positions equal a plain window."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leadflow.operators.ordering import SMALL_INPUT_CONF, running_aggregates, running_total, with_position
-
-
-@pytest.fixture(params=["sliced", "small"])
-def path(spark, request):
-    old = spark.conf.get(SMALL_INPUT_CONF, None)
-    spark.conf.set(SMALL_INPUT_CONF, "0" if request.param == "sliced" else str(1 << 40))
-    yield request.param
-    if old is None:
-        spark.conf.unset(SMALL_INPUT_CONF)
-    else:
-        spark.conf.set(SMALL_INPUT_CONF, old)
+from leadflow.operators.ordering import running_aggregates, running_total, with_position
 
 
 def _rows(n=5000):
@@ -29,7 +17,7 @@ def _rows(n=5000):
              random.randint(0, 400), i, random.choice([None, 0, 1, 2])) for i in range(n)]
 
 
-def test_running_total_and_positions(spark, path):
+def test_running_total_and_positions(spark):
     df = spark.createDataFrame(_rows(), "g string, t int, id int, v int")
     got = running_total(df, [F.col("t"), F.col("id")], "rt", F.col("v"), ["g"])
     w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
@@ -40,7 +28,7 @@ def test_running_total_and_positions(spark, path):
     assert {r.id: r.position for r in pos.collect()} == {r.id: r.p for r in ref2.collect()}
 
 
-def test_running_maxima_before_each_row(spark, path):
+def test_running_maxima_before_each_row(spark):
     df = spark.createDataFrame(_rows(), "g string, t int, id int, v int")
     last = F.when(F.col("v").isNotNull(), F.struct(F.col("id").alias("s"), F.col("v").alias("x")))
     got = running_aggregates(df, [F.col("id")], ["g"], [("lv", last, "max_before"), ("n", F.lit(1), "sum")])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import timedelta
 
@@ -102,15 +103,15 @@ def _register_model(stored, records, seconds=60):
         k = key_of(r["cliente_telefono"])
         created = r["created_at"] or r["received_at"]
         arrival = r["received_at"]
-        if r["message_id"] in keys:
-            out[r["seq"]] = "duplicate_key"
-            continue
         repeat = k is not None and r["agente"] is not None and any(
             a == r["agente"] and (p or "")[-8:] == k and arrival - timedelta(seconds=seconds) < c <= arrival
             for a, p, c in accepted)
         if repeat:
             out[r["seq"]] = "repeat_sale"
             continue
+        if r["message_id"] in keys:
+            out[r["seq"]] = "duplicate_key"
+            continue
         out[r["seq"]] = "accepted"
         keys.add(r["message_id"])
         accepted.append((r["agente"], r["cliente_telefono"], created))
@@ -134,6 +135,25 @@ def test_register_sales_equals_model(spark):
     assert set(got.values()) == {"accepted", "repeat_sale", "duplicate_key"}
 
 
+def test_register_sales_with_keys_across_agents_and_one_busy_phone(spark):
+    random.seed(11)
+    # Made-up records: half of them of one agent and phone, keys repeated across all, some with own times.
+    rows = []
+    for seq in range(400):
+        busy = random.random() < 0.5
+        rows.append({"seq": seq, "received_at": at(seq * 11), "message_id": f"k{random.randint(0, 150)}",
+                     "created_at": at(seq * 11 + random.randint(-90, 40)) if random.random() < 0.2 else None,
+                     "agente": "a" if busy else random.choice(["a", "b", None]),
+                     "cliente_telefono": "094400817" if busy else random.choice(["099111222", "+598 9440 0817", None])})
+    stored = [{"id": f"s{i}", "message_id": f"k{i}", "agente": "a", "cliente_telefono": "094400817",
+               "created_at": at(i * 400)} for i in range(8)]
+    recs = spark.createDataFrame(rows, "seq long, received_at timestamp, message_id string, created_at timestamp, "
+                                       "agente string, cliente_telefono string")
+    got = {r.seq: r.outcome for r in bo.register_sales(table(spark, "ventas", stored), recs).collect()}
+    assert got == _register_model(stored, rows)
+    assert set(got.values()) == {"accepted", "repeat_sale", "duplicate_key"}
+
+
 def test_register_sales_on_tables_equals_model(spark, tables):
     sales = read_table(spark, tables, "ventas")
     recs = rc.typed_records(read_table(spark, tables, "api_records"), "sale")
