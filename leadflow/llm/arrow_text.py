@@ -6,6 +6,7 @@ return. Work goes over the bytes of many texts at once, so no Python object is m
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,6 +50,7 @@ def add_columns(df: DataFrame, text: str, ddl: str, compute: Callable[[pa.Array]
                 columns = [part.column(name) for name in keep]
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(text))]
                 yield pa.RecordBatch.from_arrays(columns + made, names=keep + new.fieldNames())
+        release_memory()
 
     return source.select(*dict.fromkeys([*keep, text])).mapInArrow(run, StructType(kept + list(new)))
 
@@ -60,6 +62,13 @@ def bound_batches(df: DataFrame) -> None:
         conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, which an idle Python worker would keep from its executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the GNU C library only
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about `size` bytes of text each, one row at least."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), np.int64))

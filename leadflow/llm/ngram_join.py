@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrow_text import LOWER, add_columns, mix, slices, text_bytes, window_hashes, word_hashes, word_starts
+from leadflow.llm.arrow_text import (
+    LOWER, add_columns, mix, release_memory, slices, text_bytes, window_hashes, word_hashes, word_starts,
+)
 from leadflow.session import checkpoint_root
 
 NGRAM = 5
@@ -82,6 +84,7 @@ def shared_ngrams(rows: DataFrame, sized: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", 16 << 20):
                 yield _fragments(ngram_sets(part.column("text")), fragments)
+        release_memory()
 
     def count(table: pa.Table) -> pa.Table:
         return _count_fragment(table, fragments)
