@@ -18,7 +18,7 @@ from leadflow.operators import agents as ag
 from leadflow.operators import reports as rp
 from leadflow.operators import sales as sl
 from leadflow.operators import worklists as wl
-from leadflow.sources.tables import read_table
+from leadflow.sources.tables import read_table, save_snapshot
 
 AS_OF_SQL = "TIMESTAMPTZ '2026-12-01 02:59:59+00'"
 TODAY_START_SQL = "TIMESTAMPTZ '2026-11-30 03:00:00+00'"
@@ -479,8 +479,10 @@ FROM g WHERE k = 1
 
 
 def dedupe_sales(spark: SparkSession, tables: str) -> DataFrame:
-    """Survivors of removing repeated sales per key."""
-    return sl.dedupe_sales(read_table(spark, tables, "ventas"))
+    """Survivors of removing repeated sales per key; the sales table without the others is written anew."""
+    sales = read_table(spark, tables, "ventas")
+    save_snapshot(spark, sl.without_repeated_keys(sales), "ventas")
+    return sl.dedupe_sales(sales)
 
 
 DEDUPE_SALES_SQL = """

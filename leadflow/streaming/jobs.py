@@ -16,10 +16,11 @@ processed (`availableNow`) and returns the result as a DataFrame; pass
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow import schemas
 from leadflow.functions.times import DEFAULT_TZ, day_bounds, minus_seconds, plus_seconds, ts_lit, utc
@@ -33,6 +34,9 @@ from leadflow.sources.tables import read_table, table_path
 from leadflow.streaming.state import BatchLog, Versioned, latest
 
 PRESENCE_GAP_SECONDS = 90
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+#: Rows of mixed feeds travel as JSON, whose times would otherwise lose their microseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -238,6 +242,10 @@ def stream_presence(spark: SparkSession, tables: str, state_root: str | None = N
 
 # --- R6: SLA alerts -------------------------------------------------------------------------
 
+#: What the alert rules read of a lead; of two rows in one batch, the one updated last counts.
+LEAD_STATE = ["message_id", "updated_at", "estado", "fecha_asignacion", "created_at"]
+
+
 def sla_alert_rows(leads: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ, stuck_min: int = 15,
                    queue_min: int = 5) -> DataFrame:
     """Alerts breaching at `as_of`: stuck open leads and queued leads of the day past the service level."""
@@ -257,14 +265,25 @@ def sla_alert_rows(leads: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ, stuc
 def stream_sla_alerts(spark: SparkSession, tables: str, as_of: datetime | None = None, tz: str = DEFAULT_TZ,
                       state_root: str | None = None, source: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stuck-lead and queue service-level alerts, each written once to an append-only file sink."""
+    """Stuck-lead and queue service-level alerts, each written once however often the stream restarts.
+
+    What counts of each lead is kept, so a lead read before its limit alerts in a later run, once `as_of`
+    has passed that limit, and one that has moved on by then does not. Returns all alerts written so far.
+    """
     at = utc(as_of)
     root = _root(spark, state_root, "stream_sla_alerts")
-    alerts = sla_alert_rows(table_stream(spark, source or tables, "leads", max_files_per_trigger), at, tz)
-    query = (alerts.writeStream.format("parquet").option("path", f"{root}/alerts")
-             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema("rule string, message_id string, alert_at timestamp").parquet(f"{root}/alerts")
+    states = BatchLog(spark, root, "lead_states", T.StructType([schemas.LEADS[c] for c in LEAD_STATE]))
+    alerts = BatchLog(spark, root, "alerts", "rule string, message_id string, alert_at timestamp")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        states.write(batch_id, batch.select(*LEAD_STATE))
+
+    _run(table_stream(spark, source or tables, "leads", max_files_per_trigger), root, "leads", handle)
+    # Alerts are kept by the time they were looked for: a repeated run writes the same rows again.
+    moment = (at - EPOCH) // timedelta(microseconds=1)
+    due = sla_alert_rows(latest(states.everything(), "message_id"), at, tz).distinct()
+    alerts.write(moment, due.join(alerts.before(moment), ["rule", "message_id"], "left_anti"))
+    return alerts.read()
 
 
 # --- R5: allocation from mixed command streams ----------------------------------------------
@@ -290,7 +309,7 @@ def stream_assignment(spark: SparkSession, tables: str, as_of: datetime | None =
     envelope = "_src string, _ts timestamp, _row string"
 
     def wrap(df: DataFrame, name: str, ts: str) -> DataFrame:
-        return df.select(F.lit(name).alias("_src"), F.col(ts).alias("_ts"), F.to_json(F.struct("*")).alias("_row"))
+        return df.select(F.lit(name).alias("_src"), F.col(ts).alias("_ts"), F.to_json(F.struct("*"), EXACT_TIMES).alias("_row"))
 
     stream = (wrap(table_stream(spark, src, "agent_events", max_files_per_trigger), "agent_events", "event_ts")
               .unionByName(wrap(table_stream(spark, src, "mail_messages", max_files_per_trigger), "mail_messages",
@@ -300,7 +319,7 @@ def stream_assignment(spark: SparkSession, tables: str, as_of: datetime | None =
 
     def rows(batch: DataFrame, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
-        return (batch.filter(F.col("_src") == name).select(F.from_json("_row", schema).alias("r")).select("r.*"))
+        return (batch.filter(F.col("_src") == name).select(F.from_json("_row", schema, EXACT_TIMES).alias("r")).select("r.*"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cur_leads, cur_agents = leads.before(batch_id), agents.before(batch_id)
@@ -312,8 +331,8 @@ def stream_assignment(spark: SparkSession, tables: str, as_of: datetime | None =
         cur_leads = cur_leads.unionByName(inserted)
         _, status = lc.apply_status_updates(cur_leads, rows(batch, "lead_updates"))
         cur_leads = lc.apply_changes(cur_leads, status, lc.STATUS_COLUMNS)
-        latest = batch.agg(F.max("_ts")).first()[0]
-        when = min(utc(latest), at) if latest is not None else at
+        last = batch.agg(F.unix_micros(F.max("_ts"))).first()[0]
+        when = at if last is None else min(EPOCH + timedelta(microseconds=last), at)
         pairs = al.assign_leads(cur_leads, cur_agents, when)
         log.write(batch_id, pairs.select(F.lit(batch_id).cast("long").alias("batch_id"), "message_id", "agente",
                                          "queue_position"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import dedup
 from leadflow.sources.tables import read_table
 from leadflow.streaming import jobs
+from tests.builders import at, table
 
 
 def _split(spark, tables, name, parts, order=None):
@@ -102,3 +103,16 @@ def test_mail_stream_restart_neither_loses_nor_doubles(spark, small_tables):
     assert _arrivals(got) == _arrivals(outcomes)
     built = jobs.stream_leads_table(spark, small_tables, state)
     assert built.count() == built.select("message_id").distinct().count()
+
+
+def test_alerts_fire_once_when_their_time_has_come(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    lead = lambda key, estado: {"message_id": key, "estado": estado, "fecha_asignacion": at(0), "created_at": at(0)}
+    rows = table(spark, "leads", [lead("slow", "ASIGNADO"), lead("answered", "ASIGNADO")])
+    rows.write.parquet(f"{source}/leads.parquet")
+    run = lambda minutes: sorted((r.rule, r.message_id) for r in jobs.stream_sla_alerts(
+        spark, source, at(minutes=minutes), state_root=state).collect())
+    assert run(5) == []
+    table(spark, "leads", [lead("answered", "CERRADO") | {"updated_at": at(minutes=9)}]).write.mode("append").parquet(f"{source}/leads.parquet")
+    assert run(60) == [("stuck", "slow")]
+    assert run(60) == run(70) == [("stuck", "slow")]
