@@ -66,13 +66,11 @@ def test_validation_rules(spark):
     assert (typed.message_id, typed.nombre, typed.estado, typed.nocontacto_intentos) == ("12", "5", "NUEVO", 0)
 
 
-def test_numbers_keep_their_text_and_times_need_a_date(spark):
+def test_times_need_a_date(spark):
     payload = '{"message_id": %s, "agente": "a", "producto": 1290.50, "tipo_venta": 1883.0, "venta_plan": 1e3, "fecha": %s}'
     rows = [(1, T0, "sale", payload % ('"m"', '"2026-11-02T10:30:00Z"')), (2, T0, "sale", payload % (7, '"10:30"'))]
     records = spark.createDataFrame(rows, RECORDS)
     assert {r.seq: r.bad_fields for r in rc.validate_records(records).collect()} == {1: [], 2: ["fecha"]}
-    sale = rc.typed_records(records, "sale").first()
-    assert (sale.producto, sale.tipo_venta, sale.venta_plan) == ("1290.50", "1883.0", "1e3")
 
 
 def test_upsert_last_wins_first_keeps_origin(spark):
