@@ -1,9 +1,10 @@
 """Log-probabilities of texts under a hashed maximum-entropy model.
 
 A word's probability is that of its class, given the words before it, times that of the word in its
-class. Classes are the most frequent words, one each, and word endings for the rest. A class is chosen by
-a softmax over weights of hashed features: the word before, the two before together, and the one before
-those skipping one. Tasks learn weights on their texts by gradient steps, and these are averaged.
+class. Classes are the most frequent words, one each, and word endings for the rest. They stand in groups:
+one softmax chooses the group and another the class in it, each over weights of hashed features: the word
+before, the two before together, and the one before those skipping one. Tasks learn weights on their texts
+by gradient steps, and these are averaged.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrow_text import LOWER, add_columns, mix, per_text, slices, text_bytes, word_hashes, word_starts
+from leadflow.llm.arrow_text import LOWER, SPACE, add_columns, bound_batches, mix, per_text, slices, text_bytes, word_hashes, word_starts
 
 #: Classes: the end of a text, frequent words, then word endings.
 FREQUENT, ENDINGS = 31, 64
 CLASSES = 1 + FREQUENT + ENDINGS
+#: Groups of classes, and classes in each.
+GROUPS, MEMBERS = 8, CLASSES // 8
 #: Rows of hashed features; the last one counts for every word.
 ROWS = 1 << 13
 #: Tokens per gradient step, and its length.
@@ -29,6 +32,10 @@ STEP_TOKENS, RATE = 1024, 0.5
 COMMON_CHARS = 40_000
 #: Bytes of text whose words one task counts.
 FRAGMENT_BYTES = 16 << 20
+#: Summed weights of a choice stay within this, so that their exponentials are finite and above 0.
+MOST_WEIGHT = 60
+#: Pieces in which tasks hand over their weights.
+PIECES = 32
 _END = np.uint64(1)
 
 
@@ -43,7 +50,7 @@ class Model:
     tokens: int
     distinct: int
     texts: int
-    weights: np.ndarray
+    weights: np.ndarray  # as `levels` divides them
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,10 +59,13 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = LOWER[data]
     hashes, places = word_hashes(data, starts)
     bounds = word_starts(places, starts)
-    # The last byte of a word stands before the next blank or text.
-    blank = np.isin(data, [0x20, *range(0x09, 0x0E)])
-    stops = np.union1d(np.flatnonzero(blank), starts)
-    last = stops[np.searchsorted(stops, places, "right")] - 1 if len(places) else places
+    # The last byte of a word stands before a blank or another text.
+    inside = ~SPACE[data]
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:]
+    ends = starts[1:][starts[1:] > 0] - 1
+    stops[ends] = inside[ends]
+    last = np.flatnonzero(stops)
     ending = data[last].astype(np.int64) * 31 + data[np.maximum(last - 1, places)]
     return hashes, 1 + FREQUENT + ending % ENDINGS, bounds
 
@@ -109,8 +119,24 @@ def fragments_of(texts: DataFrame) -> tuple[int, int]:
     return max(1, -(-size // FRAGMENT_BYTES)), max(2, size // COMMON_CHARS)
 
 
+def levels(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of all weights: [row, group], and [row * GROUPS + group, member]."""
+    return weights[: ROWS * GROUPS].reshape(-1, GROUPS), weights[ROWS * GROUPS :].reshape(-1, MEMBERS)
+
+
+def start_weights(tokens: np.ndarray) -> np.ndarray:
+    """Weights by which each class is as likely as its tokens are frequent."""
+    weights = np.zeros(ROWS * (GROUPS + CLASSES), np.float32)
+    groups, members = levels(weights)
+    counts = (tokens + 1.0).reshape(GROUPS, MEMBERS)
+    groups[-1] = np.log(counts.sum(1) / counts.sum())
+    members[-GROUPS:] = np.log(counts / counts.sum(1, keepdims=True))
+    return weights
+
+
 def fit(texts: DataFrame) -> Model:
     """The model of the column `text`; null counts as empty."""
+    bound_batches(texts)
     fragments, common = fragments_of(texts)
     sizes, often = count_words(texts, fragments, common)
     number = texts.count()
@@ -121,12 +147,10 @@ def fit(texts: DataFrame) -> Model:
         sizes[k + 1] = count, 1
         sizes[kind] -= count, 1
     often.sort()
-    start = np.zeros((ROWS, CLASSES), np.float32)
-    start[-1] = np.log((sizes[:, 0] + 1) / (sizes[:, 0].sum() + CLASSES))
     model = Model(
         np.array([w[0] for w in often], np.uint64), np.array([w[1] for w in often], np.int64),
         np.array([own.get(w[0], 0) for w in often], np.int64), np.log10(sizes.sum(1) + 1.0),
-        int(sizes[:, 0].sum()), int(sizes[:, 1].sum()), number, start,
+        int(sizes[:, 0].sum()), int(sizes[:, 1].sum()), number, start_weights(sizes[:, 0]),
     )
     return learned(texts, model) if number else model
 
@@ -135,7 +159,8 @@ def learned(texts: DataFrame, model: Model) -> Model:
     """The model with the mean of the weights that tasks learn on their texts, by their tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, seen = model.weights.copy(), np.full(ROWS, 1e-4, np.float32), 0
+        weights, seen = model.weights.copy(), 0
+        squares = [np.full(len(level), 1e-4, np.float32) for level in levels(weights)]
         for batch in batches:
             for part in slices(batch, "text"):
                 features, classes, _ = contexts(*tokens_of(part.column("text")), model)
@@ -143,7 +168,7 @@ def learned(texts: DataFrame, model: Model) -> Model:
                     step(weights, squares, features[at : at + STEP_TOKENS], classes[at : at + STEP_TOKENS])
                 seen += len(classes)
         if seen:
-            rows = [weights[k : k + 256] * seen for k in range(0, ROWS, 256)]
+            rows = np.split(weights * np.float64(seen), PIECES)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(rows)), pa.int32()), pa.array([float(seen)] * len(rows)), _packed("f8", rows)], names=["part", "seen", "weights"]
             )
@@ -153,16 +178,22 @@ def learned(texts: DataFrame, model: Model) -> Model:
         return pa.table({"part": table.column("part")[:1], "weights": _packed("f4", [total / sum(table.column("seen").to_pylist())])})
 
     parts = texts.mapInArrow(learn, "part int, seen double, weights binary").groupBy("part").applyInArrow(mean, "part int, weights binary")
-    rows = [np.frombuffer(r.weights, "f4").reshape(-1, CLASSES) for r in parts.orderBy("part").collect()]
+    rows = [np.frombuffer(r.weights, "f4") for r in parts.orderBy("part").collect()]
     return Model(**(vars(model) | {"weights": np.concatenate(rows)}))
 
 
+def places_in(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands in ascending words; -1 for none."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
+
+
 def contexts(hashes: np.ndarray, endings: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature rows [token, 3] and class of each token, ends included, and the place of each common word (-1: none)."""
-    at = np.searchsorted(model.words, hashes)
-    common = np.minimum(at, max(0, len(model.words) - 1))
-    known = (model.words[common] == hashes) if len(model.words) else np.zeros(len(hashes), bool)
-    own = np.where(known, model.classes[common], 0) if len(model.words) else np.zeros(len(hashes), np.int64)
+    common = places_in(model.words, hashes)
+    own = np.append(model.classes, 0)[common]
     ends = bounds[1:]
     words = np.insert(hashes, ends, _END)
     classes = np.insert(np.where(own > 0, own, endings), ends, 0)
@@ -170,41 +201,57 @@ def contexts(hashes: np.ndarray, endings: np.ndarray, bounds: np.ndarray, model:
     one = np.append(_END, words[:-1])[: len(words)]
     two = np.append(_END, one[:-1])[: len(words)]
     two = np.where(one == _END, _END, two)
-    keys = np.stack([one * np.uint64(3), mix(one) + two, two * np.uint64(5) + np.uint64(1)], 1)
-    return (mix(keys) % np.uint64(ROWS - 1)).astype(np.uint16), classes, np.where(known, common, -1)
+    features = np.empty((len(words), 3), np.uint16)
+    for column, key in enumerate((one * np.uint64(3), one * np.uint64(7) + two, two * np.uint64(5) + np.uint64(1))):
+        features[:, column] = ((mix(key) >> np.uint64(32)) * np.uint64(ROWS - 1)) >> np.uint64(32)
+    return features, classes, common
+
+
+def _choices(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For the group and the member: weights, feature rows [token, 3], each token's row of fixed weights, its choice."""
+    (groups, members), group = levels(weights), classes // MEMBERS
+    return [
+        (groups, features, groups[-1:], group),
+        (members, features * GROUPS + group.astype(features.dtype)[:, None], members[-GROUPS:].take(group, 0), classes % MEMBERS),
+    ]
 
 
-def _totals(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Summed weights [token, class], at most 0."""
-    total = weights.take(features[:, 0], 0)
+def _totals(weights: np.ndarray, features: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """Summed weights [token, choice]."""
+    total = fixed + weights.take(features[:, 0], 0)
     for column in range(1, features.shape[1]):
         total += weights.take(features[:, column], 0)
-    total += weights[-1]
-    total -= total.max(1, keepdims=True)
-    return total
+    return np.clip(total, -MOST_WEIGHT, MOST_WEIGHT, out=total)
 
 
-def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities [token, class]."""
-    total = _totals(weights, features)
-    total -= np.log(np.exp(total).sum(1, keepdims=True))
-    return total
+def class_logs(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token's class."""
+    logs = np.zeros(len(classes))
+    for level, rows, fixed, choice in _choices(weights, features, classes):
+        total = _totals(level, rows, fixed)
+        logs += total[np.arange(len(choice)), choice]
+        logs -= np.log(np.exp(total) @ np.ones(total.shape[1], np.float32))
+    return logs
 
 
-def step(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
+def step(weights: np.ndarray, squares: list[np.ndarray], features: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step, each row of weights at its own rate."""
-    miss = _totals(weights, features)
-    np.exp(miss, out=miss)
-    miss /= miss.sum(1, keepdims=True)
-    miss[np.arange(len(classes)), classes] -= 1
-    for column in features.T:
-        order = np.argsort(column, kind="stable")
-        column = column[order]
-        begins = np.flatnonzero(np.append(True, column[1:] != column[:-1]))
-        rows, slope = column[begins], np.add.reduceat(miss.take(order, 0), begins, axis=0)
-        squares[rows] += np.einsum("ij,ij->i", slope, slope)
-        slope *= (RATE / np.sqrt(squares[rows]))[:, None]
-        weights[rows] -= slope
+    for (level, rows, fixed, choice), seen in zip(_choices(weights, features, classes), squares):
+        miss = _totals(level, rows, fixed)
+        np.exp(miss, out=miss)
+        miss /= (miss @ np.ones(miss.shape[1], np.float32))[:, None]
+        miss[np.arange(len(choice)), choice] -= 1
+        order = np.argsort(rows, axis=None, kind="stable")
+        rows = rows.ravel()[order]
+        begins = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        # Slopes of a row are added up as differences of running sums, which takes far less time than its own sum.
+        sums = np.cumsum(miss.take(order // features.shape[1], 0), axis=0, dtype=np.float64)
+        slope = np.diff(sums.take(np.append(begins[1:], len(rows)) - 1, 0), axis=0, prepend=0).astype(np.float32)
+        rows = rows[begins]
+        rate = seen.take(rows) + np.einsum("ij,ij->i", slope, slope)
+        seen[rows] = rate
+        slope *= (RATE / np.sqrt(rate))[:, None]
+        level[rows] = level.take(rows, 0) - slope
 
 
 def score(docs: DataFrame, model: Model, training: str, text: str = "text") -> DataFrame:
@@ -223,7 +270,7 @@ def score(docs: DataFrame, model: Model, training: str, text: str = "text") -> D
         found = np.empty(len(classes))
         for at in range(0, len(classes), STEP_TOKENS):
             own = slice(at, at + STEP_TOKENS)
-            found[own] = class_logits(model.weights, features[own])[np.arange(len(classes[own])), classes[own]]
+            found[own] = class_logs(model.weights, features[own], classes[own])
         places = bounds + np.arange(len(bounds))
         worth = lambda values: np.diff(np.append(0.0, np.cumsum(values))[places])
         inside = worth(found / np.log(10) - model.spread[classes])
@@ -258,9 +305,9 @@ def _requests(batch: pa.RecordBatch, common: np.ndarray, fragments: int) -> pa.R
     """The rare words of each text and their number, by fragment; texts to learn from have odd numbers."""
     hashes, _, bounds = tokens_of(batch.column("text"))
     owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-    rare = ~np.isin(hashes, common)
+    rare = places_in(common, hashes) < 0
     hashes, owner = hashes[rare], owner[rare]
-    order = np.lexsort((owner, hashes))
+    order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)])
     counts = np.diff(np.append(first, len(hashes)))

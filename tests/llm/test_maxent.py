@@ -45,9 +45,10 @@ def test_scores(spark, monkeypatch, size):
 
 
 def test_classes_sum_to_one():
-    weights = np.random.default_rng(1).normal(size=(maxent.ROWS, maxent.CLASSES)).astype(np.float32)
-    logits = maxent.class_logits(weights, np.arange(30).reshape(10, 3))
-    assert np.exp(logits).sum(1) == pytest.approx(np.ones(10), abs=1e-4)
+    weights = np.random.default_rng(1).normal(size=maxent.ROWS * (maxent.GROUPS + maxent.CLASSES)).astype(np.float32)
+    features = np.tile(np.array([[3, 70, 8000]], np.uint16), (maxent.CLASSES, 1))
+    logs = maxent.class_logs(weights, features, np.arange(maxent.CLASSES))
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_no_rows(spark):
