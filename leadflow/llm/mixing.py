@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrow_text import text_bytes, word_hashes
+from leadflow.llm.arrow_text import bound_batches, release_memory, slices, text_bytes, word_hashes
 
 #: Words per block.
 BLOCK = 128
@@ -104,10 +104,10 @@ def mix(docs: DataFrame, weigh, row: str = "row", source: str = "source", size:
     about = "place int, source string, source_size long, target double, blocks long"
     sources = spark.createDataFrame([(k, r.source, sizes[k], targets[k], blocks[k]) for k, r in enumerate(known)], about)
 
-    # Where each document begins in its source: after all earlier slices, and those before it in its own.
-    slices = max(1, -(-sum(r.rows for r in known) // SLICE_ROWS))
+    # Where each document begins in its source: after all earlier portions, and those before it in its own.
+    portions = max(1, -(-sum(r.rows for r in known) // SLICE_ROWS))
     laid = rows.where("size > 0").join(F.broadcast(sources), rows.source.eqNullSafe(sources.source))
-    laid = laid.select("place", "row", "size", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(slices)).alias("slice"))
+    laid = laid.select("place", "row", "size", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(portions)).alias("slice"))
     before = lambda keys, order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sums = laid.groupBy("place", "slice").agg(F.sum("size").alias("n"))
     sums = sums.select("place", "slice", F.coalesce(F.sum("n").over(before(["place"], ["slice"])), F.lit(0)).alias("base"))
@@ -160,6 +160,7 @@ def mixed_documents(docs: DataFrame, blocks: DataFrame, row: str = "row", text:
     Documents of which nothing is taken go, others keep all columns. Words keep the white space
     after them, so a document taken whole keeps its text.
     """
+    bound_batches(docs)
     times = blocks.groupBy("row", "first", "words").agg(F.count(F.lit(1)).alias("times"))
     cuts = times.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("cuts"))
     cuts = cuts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max("cuts.times").cast("int"))))
@@ -169,9 +170,11 @@ def mixed_documents(docs: DataFrame, blocks: DataFrame, row: str = "row", text:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_cut(t, c) for t, c in zip(batch.column(text), batch.column("cuts").to_pylist())]
-            columns = [pa.array(texts, pa.string()) if n == text else batch.column(n) for n in schema.names]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            for part in slices(batch, text):
+                texts = [_cut(t, c) for t, c in zip(part.column(text), part.column("cuts").to_pylist())]
+                columns = [pa.array(texts, pa.string()) if n == text else part.column(n) for n in schema.names]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        release_memory()
 
     return joined.mapInArrow(cut, schema)
 
