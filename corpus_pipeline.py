@@ -43,15 +43,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     """All documents; values that only few owners have are masked, widely copied examples stay."""
     keyed = docs.withColumn("scan_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
     found = secret_scan.scan(keyed.select("scan_key", "doc_id", "source", "text"))
-    live = found.select("scan_key", F.reverse(F.filter("spans", lambda s: ~s.example)).alias("live")).where(F.size("live") > 0)
-    # From the last span to the first, so that earlier places stay right; an overlapping one is masked already.
-    start = F.struct(F.col("text").alias("text"), F.length("text").alias("end"))
-    masked = F.aggregate("live", start, lambda t, s: F.when(s.end <= t.end, F.struct(
-        F.concat(F.left(t.text, s.value_start), F.lit(MASK), F.substring(t.text, s.end + 1, F.length(t.text))).alias("text"),
-        s.value_start.alias("end"),
-    )).otherwise(t))
+    places = F.transform(F.filter("spans", lambda s: ~s.example), lambda s: F.struct(s.value_start.alias("begin"), s.end.alias("end")))
+    live = found.select("scan_key", F.array_sort(places).alias("live")).where(F.size("live") > 0)
+    # From first to last; a span that begins inside those before it makes the masked stretch longer.
+    between = lambda begin, end: F.substring(F.col("text"), begin + 1, end - begin)
+    masked = F.aggregate("live", F.struct(F.lit("").alias("done"), F.lit(0).alias("end")), lambda t, s: F.struct(
+        F.when(s.begin < t.end, t.done).otherwise(F.concat(t.done, between(t.end, s.begin), F.lit(MASK))).alias("done"),
+        F.greatest(t.end, s.end).alias("end"),
+    ), lambda t: F.concat(t.done, between(t.end, F.length("text"))))
     joined = keyed.join(live.dropDuplicates(["scan_key"]), "scan_key", "left")
-    return _with_text(joined, F.when(F.col("live").isNull(), F.col("text")).otherwise(masked.text)).select(*docs.columns)
+    return _with_text(joined, F.when(F.col("live").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -41,6 +41,15 @@ def test_stages(spark, documents, tmp_path):
     assert sorted(r.decoded for r in encoded.collect()) == mixed and mixed
 
 
+def test_overlapping_secrets_are_masked_whole(spark):
+    texts = [f"a token={SECRET}.Tail-of-it b", f"a token=Head-of-it.{SECRET} b", f"{SECRET} é token=Head.{SECRET[::-1]}.Tail, password: hunter22"]
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = {r.doc_id: r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    mask = corpus_pipeline.MASK
+    assert masked == {0: f"a token={mask} b", 1: f"a token={mask} b", 2: f"{mask} é token={mask}, password: {mask}"}
+
+
 def test_no_rows(spark, documents, tmp_path):
     documents.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
