@@ -11,6 +11,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +26,17 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Any run that might be a random key; it counts only if it mixes letters and digits at random.
-KEY = re.compile(r"[A-Za-z0-9+_-]{20,}")
+#: Any run that might be a random key, with its padding; it counts only if it mixes letters and digits at random.
+KEY = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: The same between slashes, and names of folders there, which no key holds.
+PART = re.compile(r"[A-Za-z0-9+_-]{20,}=*")
+FOLDER = re.compile(r"(?<![^/])(?:[A-Z]?[a-z]{4,}|(?=[^/]{6,19}(?:/|$))[a-z]{5,}[0-9_-][a-z0-9_-]*|com|org|net|api|src|lib|usr|bin|var|tmp|opt|v\d)(?:/|$)")
 
 ASSIGN_CHARS, ACCESS_CHARS = 6, 20
 #: Bits per character from which a KEY looks random.
 RANDOM_BITS = 3.3
+#: Share of its characters that a key with slashes has in runs of three small letters or more at most; paths have more.
+WORDLIKE = 0.45
 
 #: A value is an example if at least so many repositories and owners have it.
 EXAMPLE_REPOSITORIES, EXAMPLE_OWNERS = 10, 3
@@ -47,12 +53,35 @@ def find_candidates(text: str | None) -> list[tuple[int, int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m.start(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_CHARS]
     found += [(m.start(), 2, m.end(), m.start(), m[0]) for m in HEX.finditer(text)]
     base = [(start, end) for start, _, end, *_ in found]
+    free = lambda start, end: not any(a < end and start < b for a, b in base)
     for m in KEY.finditer(text):
-        if looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in base):
-            found.append((m.start(), 3, m.end(), m.start(), m[0]))
+        found += [(start, 3, end, start, text[start:end]) for start, end in keys_in(text, m.start(), m.end(), free)]
     return [(*rest, hashlib.sha256(value.encode()).hexdigest()[:32]) for *rest, value in sorted(found)]
 
 
+def keys_in(text: str, start: int, end: int, free: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Where the random keys of a run stand that are `free`: between folder names whole, slashes included, else by parts."""
+    if "/" not in (run := text[start:end]):
+        return [(start, end)] if looks_random(run) and free(start, end) else []
+    found, at = [], 0
+    for a, b in [*(m.span() for m in FOLDER.finditer(run)), (len(run), len(run))]:
+        to = a if a == len(run) else max(at, a - 1)
+        piece = run[at:to]
+        if len(piece) >= 20 and looks_random(piece) and ("/" not in piece.strip("/") or is_mixed(piece)) and free(start + at, start + to):
+            found.append((start + at, start + to))
+        else:
+            parts = ((start + at + m.start(), start + at + m.end()) for m in PART.finditer(piece) if looks_random(m[0]))
+            found += [p for p in parts if free(*p)]
+        at = b
+    return found
+
+
+def is_mixed(run: str) -> bool:
+    """Whether a run with slashes has the signs of base64 and no more words than chance brings."""
+    words = sum(map(len, re.findall(r"[a-z]{3,}", run)))
+    return not re.search(r"[_-]", run) and bool(re.search(r"[A-Z]", run)) and words <= WORDLIKE * len(run)
+
+
 def looks_random(value: str) -> bool:
     """Whether a run has digits, letters and the variety of a generated key."""
     if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)):

@@ -1,5 +1,7 @@
 """Secret spans and how ownership tells examples from live values (all values are made up)."""
 
+import base64
+import random
 import re
 
 from leadflow.llm import secret_scan
@@ -32,6 +34,17 @@ def test_failed_matches_still_use_up_their_text():
     assert [(a, b) for a, kind, b, *_ in secret_scan.find_candidates(text) if kind == 0] == wanted
 
 
+def test_keys_with_slashes_and_padding_are_found_whole():
+    pick = random.Random(8)
+    keys = [base64.b64encode(pick.randbytes(n)).decode() for n in (30, 32, 64) for _ in range(300)]  # made up, as all others
+    found = [secret_scan.find_candidates(f"aws_secret_access_key = {key}\n") for key in keys]
+    assert sum([(s[3], s[2]) for s in spans] == [(24, 24 + len(key))] for spans, key in zip(found, keys)) >= 0.97 * len(keys)
+    between = f"see files/{LIVE}/names and com/{COPIED}"
+    assert [between[s[0] : s[2]] for s in secret_scan.find_candidates(between)] == [LIVE, COPIED]
+    paths = ["/usr/lib/python3.13/site-packages/pip/_internal", "src/main/java/com/acme/Base64Codec2Test/readAll", "a/b2/c/d/e/f/g/h/i/j/k/l/m"]
+    assert not any(map(secret_scan.find_candidates, paths))
+
+
 def test_clashing_columns_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "s", f"key {LIVE}", 3, 4)], "doc_id long, source string, text string, spans int, hash int")
     assert len(secret_scan.scan(docs).first().spans) == 1
