@@ -3,7 +3,7 @@
 A pseudo-rotation (random signs and a fast Hadamard transform, three times) turns a unit vector; its
 bucket is the signed axis it then points to most. Each table has a rotation of its own. As rows grow, a
 second, smaller polytope splits the buckets, so that they keep their size; queries also look into the
-next best buckets of each table.
+next best buckets of each table, into more of them the more there are.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from leadflow.session import checkpoint_root
 
-#: Tables, and buckets that a query visits in each.
+#: Tables, and buckets that a query visits in each at least.
 TABLES, PROBES = 12, 24
 #: Rows wanted per bucket; and rows of one bucket that a task compares at once.
 BUCKET_ROWS, BLOCK_ROWS = 64, 4096
-#: Hashed rows that one task holds at once.
-PART_ROWS = 100_000
+#: Hashed rows that one task holds at once, and rows that it hashes at once.
+PART_ROWS, HASH_ROWS = 100_000, 1024
 
 
 def rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def axes(turned: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def buckets(vectors: np.ndarray, table: int, second: int, probes: int) -> np.ndarray:
     """[row, probe]: bucket numbers in a table, likeliest first; `second` axes split each bucket."""
-    width = 1 << max(1, vectors.shape[1] - 1).bit_length()
+    width = _width(vectors.shape[1])
     padded = np.zeros((len(vectors), width))
     padded[:, : vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     random = np.random.default_rng([table, width])
@@ -55,8 +55,9 @@ def buckets(vectors: np.ndarray, table: int, second: int, probes: int) -> np.nda
     if not second:
         return first
     other, more = axes(rotated(padded, flips[1])[:, :second], min(probes, 2 * second))
-    worth = (length[:, :, None] + more[:, None, :]).reshape(len(vectors), -1)
-    number = (first[:, :, None] * 2 * second + other[:, None, :]).reshape(len(vectors), -1)
+    # A pair of places i and j, from 1, has i * j - 1 others before it that are worth no less.
+    i, j = np.nonzero(np.outer(np.arange(first.shape[1]) + 1, np.arange(other.shape[1]) + 1) <= probes)
+    worth, number = length[:, i] + more[:, j], first[:, i] * 2 * second + other[:, j]
     return np.take_along_axis(number, np.argsort(-worth, 1, kind="stable")[:, :probes], 1)
 
 
@@ -68,6 +69,11 @@ def second_axes(rows: int, width: int) -> int:
     return axes_
 
 
+def visits(rows: int, width: int) -> int:
+    """Buckets that a query visits in each table: they grow as the root of all buckets, which keeps true neighbours in reach."""
+    return max(PROBES, round(0.75 * (2 * width * max(1, 2 * second_axes(rows, width))) ** 0.5))
+
+
 def nearest(vectors: DataFrame, asks, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """query_id, rank, key and score: the k nearest found for each row that asks(key) chooses.
 
@@ -86,11 +92,12 @@ def nearest(vectors: DataFrame, asks, k: int = 5, key: str = "vec_id", vector: s
     same = few.groupBy("v").agg(F.min("id").alias("class"), F.sort_array(F.collect_list("id")).alias("ids"))
     same = same.checkpoint()
     asked = rows.where(asks(F.col("id"))).join(same.select("v", "class"), "v").select(F.col("id").alias("query_id"), "class", "v")
-    count = same.count()
-    parts = max(1, -(-count * TABLES // PART_ROWS))
+    count, longest = same.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    asking = asked.select("class").distinct().checkpoint()
+    parts = max(1, -(-TABLES * (count + asking.count() * visits(count, _width(longest))) // PART_ROWS))
 
-    index = _hashed(same.select("class", "v"), count, 1)
-    queries = _hashed(same.join(asked.select("class").distinct(), "class", "left_semi").select("class", "v"), count, PROBES)
+    index = _hashed(same.select("class", "v"), count, False)
+    queries = _hashed(same.join(asking, "class", "left_semi").select("class", "v"), count, True)
     sizes = index.groupBy("dim", "bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     index = index.join(sizes, ["dim", "bucket"], "left").withColumn("block", F.pmod(F.xxhash64("class"), blocks))
@@ -115,19 +122,26 @@ def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(rows, -1)
 
 
-def _hashed(vectors: DataFrame, rows: int, probes: int) -> DataFrame:
-    """(class, v) once for each table and probe, with the length of the vector and the bucket."""
+def _width(size: int) -> int:
+    """The power of two, from 2, that holds `size` columns."""
+    return 1 << max(1, size - 1).bit_length()
+
+
+def _hashed(vectors: DataFrame, rows: int, asking: bool) -> DataFrame:
+    """(class, v) once for each table and bucket, its own or all to visit, with the length of the vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(batch.column("dim"))
             for size in np.unique(sizes).tolist():
-                own = batch.filter(pa.array(sizes == size))
-                matrix = _matrix(own.column("v"), own.num_rows)
-                second = second_axes(rows, 1 << max(1, size - 1).bit_length())
-                found = np.concatenate([(t << 40) + buckets(matrix, t, second, probes) for t in range(TABLES)], 1)
-                lists = pa.array(list(found.astype(np.int64)), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*own.columns, lists], names=["class", "v", "dim", "buckets"])
+                every = batch.filter(pa.array(sizes == size))
+                second, probes = second_axes(rows, _width(size)), visits(rows, _width(size)) if asking else 1
+                for at in range(0, every.num_rows, HASH_ROWS):
+                    own = every.slice(at, HASH_ROWS)
+                    matrix = _matrix(own.column("v"), own.num_rows)
+                    found = np.concatenate([(t << 40) + buckets(matrix, t, second, probes) for t in range(TABLES)], 1)
+                    lists = pa.array(list(found.astype(np.int64)), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([*own.columns, lists], names=["class", "v", "dim", "buckets"])
 
     sized = vectors.select(F.col("class").cast("long").alias("class"), "v", F.size("v").alias("dim"))
     out = sized.mapInArrow(run, "class long, v array<double>, dim int, buckets array<long>")

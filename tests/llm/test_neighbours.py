@@ -1,6 +1,7 @@
 """Neighbours against brute force on random vectors."""
 
 import numpy as np
+import pytest
 
 from leadflow.llm import neighbours
 
@@ -37,6 +38,21 @@ def test_recall_ties_and_odd_rows(spark, monkeypatch):
     assert all(abs(s - scores[i, j]) < 1e-6 for i, best in found.items() for j, s in best if (i, j) in scores)
 
 
+@pytest.mark.parametrize("rows, cosine", [(2_000, 0.35), (100_000, 0.467), (300_000, 0.493), (600_000, 0.507), (1_000_000, 0.52)])
+def test_queries_reach_neighbours_in_tables_of_every_size(rows, cosine):
+    """`cosine` is that of the fifth neighbour among so many random vectors of 64 parts."""
+    random, unit = np.random.default_rng(5), lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    asking = unit(random.normal(size=(1000, 64)))
+    other = random.normal(size=asking.shape)
+    other = unit(other - (other * asking).sum(1, keepdims=True) * asking)
+    near, second = cosine * asking + (1 - cosine**2) ** 0.5 * other, neighbours.second_axes(rows, 64)
+    met = np.zeros(len(asking), bool)
+    for table in range(neighbours.TABLES):
+        visited = neighbours.buckets(asking, table, second, neighbours.visits(rows, 64))
+        met |= (visited == neighbours.buckets(near, table, second, 1)).any(1)
+    assert met.mean() >= 0.9
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(docs, lambda key: key % 10 == 0).count() == 0
