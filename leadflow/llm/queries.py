@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
+from leadflow.llm import bpe, centroids, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
 from leadflow.session import checkpoint_root
 
 
@@ -105,3 +105,9 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "text")
     docs = docs.withColumn("learned", ~F.col("held_out"))
     return maxent.score(docs, maxent.fit(docs.where("learned").select("text")), "learned").drop("learned")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Per vector: its cluster after ten rounds, its squared distance, and what describes the cluster."""
+    found = centroids.cluster(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return centroids.centroid_digests(*found)
