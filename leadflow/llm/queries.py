@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, centroids, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
+from leadflow.llm import alignment, bpe, centroids, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
 from leadflow.session import checkpoint_root
 
 
@@ -111,3 +111,18 @@ def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Per vector: its cluster after ten rounds, its squared distance, and what describes the cluster."""
     found = centroids.cluster(spark.read.parquet(f"{tables}/embeddings.parquet"))
     return centroids.centroid_digests(*found)
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """A sentencepiece model with byte fallback, by default piece_bpe_32k.model in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its tokens under two tokenizers, the groups they share, and how common their pairs are."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = alignment.align(docs, tokenizer_content(), piece_model())
+    weighed = alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "block", "pairs"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
