@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import alignment, bpe, centroids, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity
+from leadflow.llm import (
+    alignment, bpe, centroids, disclosure, language_id, maxent, mixing, neighbours, ngram_join, quality, secret_scan, toxicity,
+)
 from leadflow.session import checkpoint_root
 
 
@@ -126,3 +128,17 @@ def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
     aligned = alignment.align(docs, tokenizer_content(), piece_model())
     weighed = alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "block", "pairs"))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: personal data by kind, a digest of the pattern matches, and all spans, revealing words included."""
+    found = disclosure.find(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    show = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ","
+    )
+    return found.select(
+        "doc_id", count("email"), count("ip"), count("card"), count("phone"),
+        F.sha2(show(F.filter("spans", lambda s: s.kind != "term")), 256).alias("base_sha256"),
+        show("spans").alias("spans"), count("term"),
+    )
