@@ -10,14 +10,15 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrow_text import add_columns
+from leadflow.llm.arrow_text import add_columns, bound_batches, release_memory, slices
 from leadflow.session import checkpoint_root
 
 #: An assignment to a telling name: the value is group 2.
@@ -52,13 +53,23 @@ def find_candidates(text: str | None) -> list[tuple[int, int, int, int, str]]:
     found = [(m.start(), 0, m.end(), m.start(2), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_CHARS]
     found += [(m.start(), 1, m.end(), m.start(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_CHARS]
     found += [(m.start(), 2, m.end(), m.start(), m[0]) for m in HEX.finditer(text)]
-    base = [(start, end) for start, _, end, *_ in found]
-    free = lambda start, end: not any(a < end and start < b for a, b in base)
+    free = _free_of([(start, end) for start, _, end, *_ in found])
     for m in KEY.finditer(text):
         found += [(start, 3, end, start, text[start:end]) for start, end in keys_in(text, m.start(), m.end(), free)]
     return [(*rest, hashlib.sha256(value.encode()).hexdigest()[:32]) for *rest, value in sorted(found)]
 
 
+def _free_of(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Whether a stretch meets none of the spans, looked up in their sorted union."""
+    begins, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            begins.append(start), ends.append(end)
+    return lambda start, end: not (k := bisect_left(begins, end)) or ends[k - 1] <= start
+
+
 def keys_in(text: str, start: int, end: int, free: Callable[[int, int], bool]) -> list[tuple[int, int]]:
     """Where the random keys of a run stand that are `free`: between folder names whole, slashes included, else by parts."""
     if "/" not in (run := text[start:end]):
@@ -126,6 +137,44 @@ def scan(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner:
     return out.withColumn("spans", F.coalesce("spans", none))
 
 
+#: Stands for a masked secret.
+MASK = "<secret>"
+
+
+def mask(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
+    """docs with live secrets in its text masked; values that count as examples stay. Repeated rows are masked alike."""
+    names = docs.columns
+    keyed = docs.select(
+        F.struct(*[c for c in names if c != text]).alias("own"), docs[text].alias("text"), docs[repository].alias("repository"),
+        docs[owner].alias("owner"), F.struct(docs[repository], F.xxhash64(docs[text])).alias("at"),
+    )
+    found = scan(keyed.select("at", "repository", "owner", "text"), "text", "repository", "owner")
+    places = F.transform(F.filter("spans", lambda s: ~s.example), lambda s: F.struct(s.value_start.alias("begin"), s.end.alias("end")))
+    live = found.select("at", F.array_sort(places).alias("live")).where(F.size("live") > 0).dropDuplicates(["at"])
+    joined = keyed.join(live, "at", "left").select("own", "text", "live")
+    bound_batches(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts = [masked(t, live) if live else t for t, live in zip(part.column("text").to_pylist(), part.column("live").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("own"), pa.array(texts, pa.string())], ["own", "text"])
+        release_memory()
+
+    out = joined.mapInArrow(run, joined.select("own", "text").schema)
+    return out.select(*[F.col("text").alias(c) if c == text else F.col("own").getField(c).alias(c) for c in names])
+
+
+def masked(text: str, places: list[dict]) -> str:
+    """text with the stretches that sorted places cover, each as one MASK; places that overlap form one."""
+    parts, done = [], 0
+    for place in places:
+        if place["begin"] >= done:
+            parts += [text[done : place["begin"]], MASK]
+        done = max(done, place["end"])
+    return "".join(parts) + text[done:]
+
+
 _NAMES = ["start", "kind", "end", "value_start", "hash"]
 _SPANS = pa.list_(pa.struct([(name, pa.string() if name == "hash" else pa.int32()) for name in _NAMES]))
 

@@ -1,8 +1,10 @@
 """Secret spans and how ownership tells examples from live values (all values are made up)."""
 
 import base64
+import hashlib
 import random
 import re
+import time
 
 from leadflow.llm import secret_scan
 
@@ -49,3 +51,10 @@ def test_clashing_columns_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "s", f"key {LIVE}", 3, 4)], "doc_id long, source string, text string, spans int, hash int")
     assert len(secret_scan.scan(docs).first().spans) == 1
     assert secret_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_lists_of_checksums_take_linear_time():
+    text = "".join(f"{hashlib.sha256(bytes(str(i), 'ascii')).hexdigest()}  file-{i}.Tar7xK2mQ9zR4tB8nW3c\n" for i in range(50_000))
+    began = time.process_time()
+    assert len(secret_scan.find_candidates(text)) >= 50_000
+    assert time.process_time() - began < 20
