@@ -28,17 +28,18 @@ SHARPNESS = 8
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
-    """For each language, text of up to SAMPLE_CHARS characters, from texts chosen by their hash.
+    """For each language, text of up to SAMPLE_CHARS characters, from texts chosen by their hash; copies count once.
 
     Rows without text or language are left out. The result has a bounded size per language.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna().withColumn("mark", F.xxhash64("text"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
+    chosen = rows.select("lang", "mark").distinct().withColumn("n", order).where(F.col("n") <= SAMPLE_TEXTS)
     # From each text an equal share at least, so that one long text doesn't fill the sample.
-    share = 4 * SAMPLE_CHARS // SAMPLE_TEXTS
-    chosen = rows.withColumn("text", F.left("text", F.lit(share))).withColumn("n", F.row_number().over(order))
+    share = F.left("text", F.lit(4 * SAMPLE_CHARS // SAMPLE_TEXTS))
+    texts = rows.join(F.broadcast(chosen), ["lang", "mark"]).groupBy("lang", "n").agg(F.min(share).alias("text"))  # SAMPLE_TEXTS rows a language
     found: dict[str, str] = {}
-    for r in chosen.where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").collect():
+    for r in texts.orderBy("lang", "n").collect():
         found[r.lang] = f"{found.get(r.lang, '')}\n{r.text}"[:SAMPLE_CHARS]
     return found
 
@@ -90,10 +91,10 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
 @lru_cache(maxsize=2)
 def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Code by character, and an automaton for each sample; built once by each Python worker."""
-    letters = np.array([c for c in range(0x11000) if chr(c).isalpha()])
-    codes = np.zeros(0x11000, np.uint8)
+    letters = np.array([c for c in range(0x110000) if chr(c).isalpha()])
+    codes = np.zeros(0x110000, np.uint8)
     codes[letters] = OWN_CODES + letters % (CODES - OWN_CODES)
-    seen = np.bincount(np.minimum(_points("".join(t for _, t in samples)), 0x10FFF), minlength=0x11000)[letters]
+    seen = np.bincount(_points("".join(t for _, t in samples)), minlength=0x110000)[letters]
     common = letters[np.argsort(-seen, kind="stable")[: OWN_CODES - 2]]
     codes[common] = np.arange(2, OWN_CODES)
     return codes, [suffix_automaton(_codes(t, codes).tolist()) for _, t in samples]
@@ -105,7 +106,7 @@ def _points(text: str) -> np.ndarray:
 
 def _codes(text: str, codes: np.ndarray) -> np.ndarray:
     """Codes of the letters, with one GAP for whatever stands between words."""
-    own = codes[np.minimum(_points(text), 0x10FFF)]
+    own = codes[_points(text)]
     return own[(own != GAP) | np.append(True, own[:-1] != GAP)[: len(own)]]
 
 

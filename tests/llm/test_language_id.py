@@ -46,3 +46,11 @@ def test_held_out_texts(spark):
     assert language_id.identify(docs.limit(0), samples).count() == 0
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
     assert np.isclose(min(r.score for r in out), 0)
+
+
+def test_letters_of_all_planes_count_and_copies_do_not(spark):
+    rows = [("𠀀𠀁𠀂𠀃 𠀄𠀅", "han"), ("𝒶𝒷𝒸 𝒹𝑒𝒻", "script")] + [("one text, many times over", "en")] * 200 + [("another text in it", "en")]
+    samples = language_id.language_samples(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(samples["en"].strip().split("\n")) == ["another text in it", "one text, many times over"]
+    docs = spark.createDataFrame([("𠀁𠀂𠀃",), ("𝒷𝒸 𝒹𝑒",), ("🙂 12",)], "text string")
+    assert {r.text: r.lang_pred for r in language_id.identify(docs, samples).collect()} == {"𠀁𠀂𠀃": "han", "𝒷𝒸 𝒹𝑒": "script", "🙂 12": "und"}
