@@ -21,6 +21,8 @@ from leadflow.session import checkpoint_root
 TABLES, PROBES = 12, 24
 #: Rows wanted per bucket; and rows of one bucket that a task compares at once.
 BUCKET_ROWS, BLOCK_ROWS = 64, 4096
+#: Up to so many vectors of a length form a single bucket, so that each meets all others.
+FEW_ROWS = 256
 #: Hashed rows that one task holds at once, and rows that it hashes at once.
 PART_ROWS, HASH_ROWS = 100_000, 1024
 
@@ -92,12 +94,13 @@ def nearest(vectors: DataFrame, asks, k: int = 5, key: str = "vec_id", vector: s
     same = few.groupBy("v").agg(F.min("id").alias("class"), F.sort_array(F.collect_list("id")).alias("ids"))
     same = same.checkpoint()
     asked = rows.where(asks(F.col("id"))).join(same.select("v", "class"), "v").select(F.col("id").alias("query_id"), "class", "v")
-    count, longest = same.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    counts = {r.dim: r["count"] for r in same.groupBy(F.size("v").alias("dim")).count().collect()}  # a row for each length
+    count, longest = sum(counts.values()), max(counts, default=1)
     asking = asked.select("class").distinct().checkpoint()
     parts = max(1, -(-TABLES * (count + asking.count() * visits(count, _width(longest))) // PART_ROWS))
 
-    index = _hashed(same.select("class", "v"), count, False)
-    queries = _hashed(same.join(asking, "class", "left_semi").select("class", "v"), count, True)
+    index = _hashed(same.select("class", "v"), counts, False)
+    queries = _hashed(same.join(asking, "class", "left_semi").select("class", "v"), counts, True)
     sizes = index.groupBy("dim", "bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     index = index.join(sizes, ["dim", "bucket"], "left").withColumn("block", F.pmod(F.xxhash64("class"), blocks))
@@ -127,19 +130,24 @@ def _width(size: int) -> int:
     return 1 << max(1, size - 1).bit_length()
 
 
-def _hashed(vectors: DataFrame, rows: int, asking: bool) -> DataFrame:
-    """(class, v) once for each table and bucket, its own or all to visit, with the length of the vector."""
+def _hashed(vectors: DataFrame, counts: dict[int, int], asking: bool) -> DataFrame:
+    """(class, v) once for each table and bucket, its own or all to visit, with the length of the vector.
+
+    counts has the number of vectors of each length.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(batch.column("dim"))
             for size in np.unique(sizes).tolist():
                 every = batch.filter(pa.array(sizes == size))
+                rows = counts[size]
                 second, probes = second_axes(rows, _width(size)), visits(rows, _width(size)) if asking else 1
                 for at in range(0, every.num_rows, HASH_ROWS):
                     own = every.slice(at, HASH_ROWS)
                     matrix = _matrix(own.column("v"), own.num_rows)
-                    found = np.concatenate([(t << 40) + buckets(matrix, t, second, probes) for t in range(TABLES)], 1)
+                    tables = range(TABLES if rows > FEW_ROWS else 0)
+                    found = np.concatenate([(t << 40) + buckets(matrix, t, second, probes) for t in tables] or [np.zeros((len(matrix), 1))], 1)
                     lists = pa.array(list(found.astype(np.int64)), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([*own.columns, lists], names=["class", "v", "dim", "buckets"])
 

@@ -56,3 +56,11 @@ def test_queries_reach_neighbours_in_tables_of_every_size(rows, cosine):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(docs, lambda key: key % 10 == 0).count() == 0
+
+
+def test_few_vectors_all_meet(spark):
+    for n in (1, 2, 4, 6):
+        pick = np.random.default_rng(n)
+        vectors = spark.createDataFrame([(i, pick.normal(size=64).tolist()) for i in range(n)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(vectors, lambda key: key >= 0).groupBy("query_id").count().collect()
+        assert sorted(r["count"] for r in found) == [min(5, n - 1)] * (n if n > 1 else 0)
