@@ -84,11 +84,21 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
+def text_mark(text: str = "text"):
+    """A number for a text."""
+    return F.xxhash64(text)
+
+
+def number_rows(docs: DataFrame, key: str = "doc_id", source: str = "source", mark: str = "mark", to: str = "row") -> DataFrame:
+    """docs with a unique `to` that depends on what a row holds, never on where it is stored: its key, source, text mark, and which of equal rows it is."""
+    same = [key, source, mark]
+    return docs.withColumn(to, F.struct(*same, F.row_number().over(Window.partitionBy(*same).orderBy(mark)).alias("again")))
+
+
 def mix(docs: DataFrame, weigh, row: str = "row", source: str = "source", size: str = "size", seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """The mixed blocks of documents, and the sources with their sizes and targets.
 
-    docs needs a unique `row`, read from stored data so that it never changes, and its `size` in
-    words. weigh(sources) gives a weight for each source, which come by code point, null last; their
+    docs needs a unique `row` that never changes (see `number_rows`), and its `size` in words. weigh(sources) gives a weight for each source, which come by code point, null last; their
     number must be one that a driver can list. The blocks have shard, slot (their place in all
     output), row, first (its first word taken, from 0) and words. Documents without words are in no
     block. The same rows and seed give the same blocks.

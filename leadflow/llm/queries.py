@@ -21,7 +21,8 @@ def fold(key: str, folds: int):
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: word and repetition measures, and whether line-first cleaning keeps it."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return quality.score_lines(docs).drop("text")
+    scored = quality.score_lines(docs)
+    return scored.select("doc_id", *[c for c in scored.columns if c not in {"doc_id", "text", "lost_words"}], "lost_words")
 
 
 def tokenizer_content(path: str | None = None) -> str:
@@ -73,9 +74,9 @@ def source_weights(sources: list[str | None]) -> list[float]:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its words, those of its source, the source's target, and the words the mix takes."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", mixing.text_mark("text").alias("mark"), mixing.count_words(F.col("text")).alias("size"))
     checkpoint_root(spark)
-    sized = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    sized = mixing.number_rows(sized).checkpoint()
     blocks, sources = mixing.mix(sized, source_weights)
     taken = mixing.taken_words(sized, blocks).alias("d")
     same = F.col("d.source").eqNullSafe(F.col("s.source"))

@@ -60,3 +60,15 @@ def test_no_rows(spark):
     docs = spark.createDataFrame([], "row long, source string, text string, size long")
     blocks, sources = mixing.mix(docs, lambda s: [1] * len(s))
     assert blocks.count() == 0 and mixing.mixed_documents(docs, blocks).count() == 0
+
+
+def test_where_rows_are_stored_changes_nothing(spark, tmp_path):
+    from leadflow.llm.queries import source_mix
+
+    pick = random.Random(3)
+    rows = [(i, " ".join(["word"] * pick.randrange(0, 900)), f"s{i % 5}") for i in range(300)] + [(7, "same row", "s1")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.coalesce(1).write.parquet(str(tmp_path / "a/documents.parquet"))
+    docs.repartition(7).write.parquet(str(tmp_path / "b/documents.parquet"))
+    one, other = ([tuple(r) for r in source_mix(spark, str(tmp_path / n)).orderBy("doc_id", "taken").collect()] for n in "ab")
+    assert one == other and sum(r[-1] for r in one)
