@@ -6,62 +6,52 @@ weights, and encode. `run` writes what each stage returns and reads it back for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm import bpe, mixing, ngram_join, quality, secret_scan
 from leadflow.llm.queries import source_weights, tokenizer_content
 from leadflow.session import snapshot_path
-from leadflow.sources.tables import materialize
 
-MASK = "<secret>"
 
+def _packed(docs: DataFrame, *more: Column) -> DataFrame:
+    """The text, all other columns in one, and more columns, whose names thus can't clash with any of docs."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("own"), "text", *more)
 
-def _with_text(docs: DataFrame, text) -> DataFrame:
-    """docs with a new text and, if they count characters, its length."""
-    out = docs.withColumn("text", text)
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+
+def _unpacked(df: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of docs, with a new text and, if they count characters, its length."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return df.select(*[new.get(c, F.col("own").getField(c)).alias(c) for c in docs.columns])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules, without their failed lines."""
-    passed = quality.score_lines(docs, clean_to="cleaned").where("kept")
-    return _with_text(passed, F.col("cleaned")).select(*docs.columns)
+    return _unpacked(quality.score_lines(_packed(docs), clean_to="cleaned").where("kept"), docs, "cleaned")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; texts without words all stay."""
-    keyed = docs.withColumn("near_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    found = ngram_join.components(keyed, "near_key").where("near_key = component_id")
-    stay = found.groupBy("near_key").agg(F.max("n_shingles").alias("near_n"))
-    again = F.row_number().over(Window.partitionBy("near_key").orderBy("near_n"))
-    kept = keyed.join(stay, "near_key").withColumn("near_again", again)
-    return kept.where("near_again = 1 or near_n = 0").select(*docs.columns)
+    keyed = _packed(docs, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
+    found = ngram_join.components(keyed.select("key", "text"), "key").where("key = component_id")
+    stay = found.groupBy("key").agg(F.max("n_shingles").alias("shingles"))
+    again = F.row_number().over(Window.partitionBy("key").orderBy("shingles"))
+    kept = keyed.join(stay, "key").withColumn("again", again).where("again = 1 or shingles = 0")
+    return kept.select(*[F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in docs.columns])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents; values that only few owners have are masked, widely copied examples stay."""
-    keyed = docs.withColumn("scan_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    found = secret_scan.scan(keyed.select("scan_key", "doc_id", "source", "text"))
-    places = F.transform(F.filter("spans", lambda s: ~s.example), lambda s: F.struct(s.value_start.alias("begin"), s.end.alias("end")))
-    live = found.select("scan_key", F.array_sort(places).alias("live")).where(F.size("live") > 0)
-    # From first to last; a span that begins inside those before it makes the masked stretch longer.
-    between = lambda begin, end: F.substring(F.col("text"), begin + 1, end - begin)
-    masked = F.aggregate("live", F.struct(F.lit("").alias("done"), F.lit(0).alias("end")), lambda t, s: F.struct(
-        F.when(s.begin < t.end, t.done).otherwise(F.concat(t.done, between(t.end, s.begin), F.lit(MASK))).alias("done"),
-        F.greatest(t.end, s.end).alias("end"),
-    ), lambda t: F.concat(t.done, between(t.end, F.length("text"))))
-    joined = keyed.join(live.dropDuplicates(["scan_key"]), "scan_key", "left")
-    return _with_text(joined, F.when(F.col("live").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    masked = secret_scan.mask(docs)
+    return _unpacked(_packed(masked), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often and as far as the mix of sources takes them."""
-    numbered = materialize(spark, docs.withColumn("mix_row", F.monotonically_increasing_id()), "numbered-documents")
-    sized = numbered.select("mix_row", "source", mixing.count_words(F.col("text")).alias("size"))
-    blocks, _ = mixing.mix(sized, source_weights, row="mix_row")
-    taken = mixing.mixed_documents(numbered, blocks, row="mix_row")
-    return _with_text(taken, F.col("text")).select(*docs.columns)
+    keys = [F.col(c) for c in ("doc_id", "source")]
+    numbered = mixing.number_rows(_packed(docs, *keys, mixing.text_mark("text").alias("mark")))
+    blocks, _ = mixing.mix(numbered.select("row", "source", mixing.count_words(F.col("text")).alias("size")), source_weights)
+    return _unpacked(mixing.mixed_documents(numbered.select("own", "text", "row"), blocks), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
