@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.times import utc
 from leadflow.operators import allocation, dedup, intake
-from leadflow.operators.audit import SYSTEM, audit_rows, with_audit_ids
+from leadflow.operators.audit import SYSTEM, audit_rows
+from leadflow.plans.audit import append_audit
 from leadflow.plans.allocation import run_assignment
 from leadflow.sources import mail as mail_source
 from leadflow.sources.tables import append_rows, materialize, read_table, save_snapshot
@@ -76,7 +77,7 @@ def audit_events(spark: SparkSession, tables: str, as_of: datetime | None = None
     """Audit rows of the mail intake, appended after the stored audit log."""
     outcomes, leads, inserted = ingest(spark, tables, as_of)
     rows = materialize(spark, intake_audit_rows(_phone_warnings(leads, inserted, outcomes)), "intake_audit")
-    save_snapshot(spark, with_audit_ids(read_table(spark, tables, "audit_logs"), rows), "audit_logs")
+    append_audit(spark, tables, rows)
     return rows
 
 
@@ -91,7 +92,7 @@ def mail_intake(spark: SparkSession, tables: str, as_of: datetime | None = None)
     rows = intake_audit_rows(warned).unionByName(assign_audit)
     save_snapshot(spark, assigned_leads, "leads")
     save_snapshot(spark, new_agents, "agents")
-    save_snapshot(spark, with_audit_ids(read_table(spark, tables, "audit_logs"), rows), "audit_logs")
+    append_audit(spark, tables, rows)
     owners = pairs.select(F.col("message_id").alias("_p"), F.col("agente"))
     out = warned.join(owners, (F.col("message_id") == F.col("_p")) & (F.col("outcome") == intake.INSERTED),
                       "left")

@@ -8,6 +8,12 @@ day-bounded reports prune files instead of scanning the whole history.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +22,60 @@ from leadflow.functions.times import DEFAULT_TZ, local_date
 from leadflow.session import snapshot_path
 
 
+@dataclass(frozen=True)
+class TableFiles:
+    """Folders that hold each table, for jobs in place of a folder of tables; others are in `base`."""
+
+    base: str
+    folders: dict[str, list[str]]
+
+
+@dataclass
+class Changes:
+    """New tables that jobs wrote under `folder`, and rows that they added to tables."""
+
+    folder: str
+    replaced: dict[str, str] = field(default_factory=dict)
+    added: dict[str, list[str]] = field(default_factory=dict)
+
+
+_changes: ContextVar[Changes | None] = ContextVar("changes", default=None)
+
+
+@contextmanager
+def recorded_changes(folder: str) -> Iterator[Changes]:
+    """Has all jobs inside write under `folder`, and tells what they wrote."""
+    changes = Changes(folder)
+    token = _changes.set(changes)
+    try:
+        yield changes
+    finally:
+        _changes.reset(token)
+
+
+def _new_folder(spark: SparkSession, name: str, adds: bool) -> str:
+    """Where a job writes a new table `name`, or rows that it adds to it."""
+    changes = _changes.get()
+    if not changes:
+        return snapshot_path(spark, f"{name}-appended" if adds else name)
+    path = f"{changes.folder}/{name}-{uuid.uuid4().hex}"
+    if adds:
+        changes.added.setdefault(name, []).append(path)
+    else:
+        changes.replaced[name] = path
+        changes.added.pop(name, None)
+    return path
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a stored table under a folder of tables (`<root>/<name>.parquet`)."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str | TableFiles, name: str) -> DataFrame:
     """Scan one stored table with its fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
-
+    folders = [table_path(root, name)] if isinstance(root, str) else root.folders.get(name) or [table_path(root.base, name)]
+    return spark.read.schema(schemas.TABLES[name]).parquet(*folders)
 
 
 PARTITIONED_BY_DAY = {"leads", "ventas"}
@@ -63,9 +114,10 @@ def save_snapshot(spark: SparkSession, df: DataFrame, name: str, tz: str = DEFAU
     """Write `df` as a new working snapshot of table `name` and return it as read back.
 
     Working snapshots are plain files; `write_table` with `by_day` gives the
-    day-partitioned layout that reporting tools read.
+    day-partitioned layout that reporting tools read. Rows that are no stored
+    table (an outbox, rejected records) add to those of earlier runs.
     """
-    path = snapshot_path(spark, name)
+    path = _new_folder(spark, name, adds=name not in schemas.TABLES)
     write_table(df, path, name if name in schemas.TABLES else None, tz, by_day=False)
     if name in schemas.TABLES:
         return read_written(spark, path, name)
@@ -94,6 +146,6 @@ def append_rows(spark: SparkSession, rows: DataFrame, name: str, target: str | N
     """
     schema = schemas.TABLES[name]
     out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    path = target or snapshot_path(spark, f"{name}-appended")
+    path = target or _new_folder(spark, name, adds=True)
     out.write.mode("append").parquet(path)
     return path
