@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow import schemas
 from leadflow.functions.text import blank_to_null, coalesce_nonempty
-from leadflow.functions.times import DEFAULT_TZ, ts_lit
+from leadflow.functions.times import DEFAULT_TZ, SNAPSHOT_AS_OF, ts_lit
 from leadflow.operators.merge import conform, overlay, record_id
 from leadflow.operators.records import LEAD_FIRST_COLUMNS
 from leadflow.sources.sheets import (
@@ -221,3 +221,27 @@ def import_sales(rows: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> Data
     vals["updated_at"] = F.coalesce(F.col("_times")[len(time_cols) + 1], created, ts_lit(as_of))
     out = s.select("file_row", *[v.alias(k) for k, v in vals.items()])
     return conform(out, schemas.SALES, {"id": record_id(F.col("message_id"), "s")}, keep=["file_row"])
+
+
+COMPARED = ["agente", "estado", "resultado"]
+
+
+def reconcile_lead_sheets(rows: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each lead of the four lead sheets against the stored one: missing, different (and in what) or equal.
+
+    The line that ranks highest gives the sheet's values, as when the sheets are consolidated. Of leads
+    stored under one key, the one updated last is compared.
+    """
+    s = read_sheet(rows, LEAD_SHEETS, [("agente", ["Agente"], 19), *STATE_COLUMNS, *KEY_COLUMNS])
+    estado, resultado = _status(s)
+    message_id, *_ = _defaults(SNAPSHOT_AS_OF, DEFAULT_TZ)  # only the key is used
+    rank = F.array_position(F.array(*map(F.lit, LEAD_SHEETS)), F.col("sheet"))
+    lines = s.select(message_id.alias("message_id"), F.struct(
+        rank.alias("rank"), "file_row", "sheet", "agente", estado.alias("estado"), resultado.alias("resultado")).alias("line"))
+    last = lines.groupBy("message_id").agg(F.max("line").alias("line"))
+    stored = leads.groupBy(F.col("message_id").alias("_key")).agg(F.max(F.struct("updated_at", *COMPARED)).alias("stored"))
+    differing = F.filter(F.array(*[F.when(~F.col(f"line.{c}").eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in COMPARED]), F.isnotnull)
+    found = F.col("stored").isNotNull()
+    joined = last.join(stored, F.col("message_id") == F.col("_key"), "left").withColumn("differing", F.when(found, differing).otherwise(F.expr("cast(array() as array<string>)")))
+    status = F.when(~found, "missing").when(F.size("differing") > 0, "different").otherwise("equal")
+    return joined.select("message_id", status.alias("status"), "differing", "line.sheet", "line.file_row")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.functions.times import DEFAULT_TZ, utc
 from leadflow.operators import service_times as st
+from leadflow.operators import staffing
 from leadflow.sources.tables import read_table
 from leadflow.streaming.jobs import stream_presence
 
@@ -43,3 +44,8 @@ def agent_connected_minutes(spark: SparkSession, tables: str, tz: str = DEFAULT_
     """Per agent and local day, minutes connected and leads handled."""
     return st.agent_connected_minutes(stream_presence(spark, tables), read_table(spark, tables, "leads"),
                                       read_table(spark, tables, "lead_updates"), tz)
+
+
+def staffing_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Hour by hour, the enquiries that arrived against the agents connected."""
+    return staffing.staffing_coverage(stream_presence(spark, tables), read_table(spark, tables, "leads"))

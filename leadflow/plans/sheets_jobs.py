@@ -72,6 +72,11 @@ def consolidate_lead_sheets(spark: SparkSession, tables: str, as_of: datetime |
     return summary
 
 
+def reconcile_lead_sheets(spark: SparkSession, tables: str) -> DataFrame:
+    """Which leads of the lead sheets are missing from the stored table, or stored with other values."""
+    return im.reconcile_lead_sheets(_rows(spark, tables), read_table(spark, tables, "leads"))
+
+
 def apply_release_history(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Who released each lead, when and why, patched onto known leads."""
     out, patched = im.apply_release_history(_rows(spark, tables), read_table(spark, tables, "leads"), tz)

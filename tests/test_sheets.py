@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.times import SNAPSHOT_AS_OF
 from leadflow.operators import imports as im
+from leadflow.plans import sheets_jobs
 from leadflow.sources.sheets import parse_sheet_time, read_sheet
+from tests.builders import table
 
 ROWS = "sheet string, file_row long, cells array<string>"
 
@@ -93,3 +95,24 @@ def test_missing_keys_and_default_times(spark):
            for r in im.fill_record_defaults(spark.createDataFrame(rows, ROWS), SNAPSHOT_AS_OF).collect()}
     assert got == {4: ("mig_contactos_4", datetime(2026, 11, 5, 3, 0), datetime(2026, 11, 5, 3, 0)),
                    5: ("k", datetime(2026, 12, 1, 2, 59, 59), datetime(2026, 11, 6, 11, 0))}
+
+
+def test_sheets_are_reconciled_with_stored_leads(spark):
+    # Made-up lines: key, state, outcome and agent of each.
+    head = ["MessageId", "EstadoLead", "Resultado", "Agente"]
+    rows = [("contactos", 1, head), ("contactos", 2, ["m1", "nuevo", None, "a"]), ("contactos", 3, ["m2", "ASIGNADO", None, "a"]),
+            ("contactos", 4, ["gone", None, None, None]), ("contactos", 5, ["m2", "ASIGNADO", None, "a"]), ("contactos", 6, [None, None, None, None]),
+            ("leads_seguimiento", 1, head), ("leads_seguimiento", 2, ["m1", "", "Seguimiento", " B "])]
+    leads = table(spark, "leads", [
+        {"message_id": "m1", "estado": "SEGUIMIENTO", "resultado": "", "agente": "b"}, {"message_id": "m2", "estado": "ASIGNADO", "agente": "a"},
+        {"message_id": "unlisted", "estado": "NUEVO"}])
+    found = im.reconcile_lead_sheets(spark.createDataFrame(rows, ROWS), leads).collect()
+    assert sorted(map(tuple, found)) == [
+        ("gone", "missing", [], "contactos", 4), ("m1", "different", ["agente", "resultado"], "leads_seguimiento", 2),
+        ("m2", "equal", [], "contactos", 5), ("mig_contactos_6", "missing", [], "contactos", 6)]
+
+
+def test_every_consolidated_lead_is_reconciled(spark, small_tables):
+    found = sheets_jobs.reconcile_lead_sheets(spark, small_tables).select("message_id", F.col("sheet").alias("last_sheet"), F.col("file_row").alias("last_row"))
+    wanted = sheets_jobs.consolidate_lead_sheets(spark, small_tables).select("message_id", "last_sheet", "last_row")
+    assert found.exceptAll(wanted).count() == wanted.exceptAll(found).count() == 0 < found.count()
