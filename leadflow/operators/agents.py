@@ -107,11 +107,11 @@ def agent_stats(agents: DataFrame, leads: DataFrame, sales: DataFrame, as_of: da
     start, end = day_bounds(as_of, tz)
     now = ts_lit(as_of)
     m = 60 * MICROS_PER_SECOND
-    glob = leads.agg(
+    glob = leads.filter(F.col("estado") == NEW).agg(
         F.count_if((F.col("estado") == NEW) & F.col("agente").isNull()).alias("queue"),
         F.count_if((F.col("estado") == NEW) & (F.col("created_at") >= ts_lit(start))
                    & (micros_between(F.col("created_at"), now) > 5 * m)).alias("new_breaches"))
-    own = leads.filter(F.col("agente").isNotNull()).groupBy("agente").agg(
+    own = leads.filter(F.col("agente").isNotNull() & F.col("estado").isin(OPEN, FOLLOW_UP)).groupBy("agente").agg(
         F.count_if(F.col("estado") == OPEN).alias("open_leads"),
         F.count_if((F.col("estado") == OPEN) & (F.col("updated_at") >= ts_lit(start))
                    & (micros_between(F.col("updated_at"), now) > 15 * m)).alias("idle"),
@@ -141,7 +141,7 @@ def agent_snapshot(agents: DataFrame, leads: DataFrame, as_of: datetime,
     is_new = F.col("estado") == NEW
     since = F.col("created_at") >= ts_lit(start)
     age = micros_between(F.col("created_at"), now)
-    glob = leads.agg(
+    glob = leads.filter(is_new).agg(
         F.count_if(is_new).alias("portal_queue"),
         F.count_if(is_new & since & (age > 15 * m)).alias("portal_breaches"),
         F.count_if(is_new & F.col("agente").isNull() & since).alias("seller_queue"),

@@ -41,7 +41,7 @@ def queue_depth(leads: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) -> Data
     start, end = day_bounds(as_of, tz)
     is_new = F.col("estado") == NEW
     since = F.col("created_at") >= ts_lit(start)
-    counts = leads.agg(
+    counts = leads.filter(is_new).agg(
         F.count_if(is_new & since & (F.col("created_at") < ts_lit(end))).alias("dashboard"),
         F.count_if(is_new).alias("portal"),
         F.count_if(is_new & F.col("agente").isNull() & since).alias("seller"),
@@ -76,7 +76,7 @@ def daily_kpis(leads: DataFrame, sales: DataFrame, as_of: datetime, tz: str = DE
     start, end = day_bounds(as_of, tz)
     now = ts_lit(as_of)
     created_today = _today("created_at", start, end)
-    lead_counts = leads.agg(
+    lead_counts = leads.filter(F.col("estado").isin(NEW, CLOSED, FOLLOW_UP)).agg(
         F.count_if((F.col("estado") == NEW) & created_today).alias("queue_new"),
         F.count_if((F.col("estado") == CLOSED) & _today("updated_at", start, end)
                    & (F.col("resultado").isNull() | ~F.col("resultado").isin(*SOLD_OUTCOMES)))

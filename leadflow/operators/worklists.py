@@ -6,13 +6,13 @@ table key so that positions do not depend on partitioning.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.times import (
-    DEFAULT_TZ, MICROS_PER_SECOND, day_bounds, micros_between, rounded_seconds, ts_lit,
+    DEFAULT_TZ, MICROS_PER_SECOND, day_bounds, micros_between, rounded_seconds, ts_lit, utc,
 )
 from leadflow.operators.ordering import with_position
 
@@ -72,10 +72,9 @@ def followups_today(leads: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ) ->
 
 def stuck_leads(leads: DataFrame, as_of: datetime, minutes: int = 15) -> DataFrame:
     """Open leads held strictly longer than `minutes`, longest first, with fractional minutes."""
-    limit_us = minutes * 60 * MICROS_PER_SECOND
+    held_since = ts_lit(utc(as_of) - timedelta(minutes=minutes))
     held_us = micros_between(F.col("fecha_asignacion"), ts_lit(as_of))
-    rows = leads.filter((F.col("estado") == OPEN) & F.col("fecha_asignacion").isNotNull()
-                        & (held_us > F.lit(limit_us))).select(
+    rows = leads.filter((F.col("estado") == OPEN) & (F.col("fecha_asignacion") < held_since)).select(
         "message_id", "agente", "fecha_asignacion",
         (held_us / F.lit(60.0 * MICROS_PER_SECOND)).alias("minutes_held"))
     ranked = with_position(rows, [F.col("minutes_held").desc(), F.col("message_id")])
@@ -96,7 +95,7 @@ def sla_breaches(leads: DataFrame, as_of: datetime, tz: str = DEFAULT_TZ,
     since_midnight = F.col("created_at") >= ts_lit(start)
     today = since_midnight & (F.col("created_at") < ts_lit(end))
     m = 60 * MICROS_PER_SECOND
-    flags = leads.select(
+    flags = leads.filter(F.col("estado").isin(NEW, OPEN)).select(
         "message_id", "agente",
         F.coalesce(is_new & today & (age_us > sla_min * m), F.lit(False)).alias("dashboard"),
         F.coalesce(is_new & since_midnight & (age_us > portal_min * m), F.lit(False)).alias("portal"),

@@ -279,10 +279,11 @@ def stream_sla_alerts(spark: SparkSession, tables: str, as_of: datetime | None =
         states.write(batch_id, batch.select(*LEAD_STATE))
 
     _run(table_stream(spark, source or tables, "leads", max_files_per_trigger), root, "leads", handle)
-    # Alerts are kept by the time they were looked for: a repeated run writes the same rows again.
+    # Alerts are kept by the time they were looked for: a repeated run writes the same rows again, and
+    # one for an earlier time adds only what no other run has found.
     moment = (at - EPOCH) // timedelta(microseconds=1)
     due = sla_alert_rows(latest(states.everything(), "message_id"), at, tz).distinct()
-    alerts.write(moment, due.join(alerts.before(moment), ["rule", "message_id"], "left_anti"))
+    alerts.write(moment, due.join(alerts.besides(moment), ["rule", "message_id"], "left_anti"))
     return alerts.read()
 
 

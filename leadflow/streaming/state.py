@@ -90,6 +90,10 @@ class BatchLog:
         """Rows of the complete batches older than `batch_id`, with `_batch`."""
         return self._read([b for b in _list_batches(self.spark, self.folder) if b < batch_id])
 
+    def besides(self, batch_id: int) -> DataFrame:
+        """Rows of all other complete batches, with `_batch`."""
+        return self._read([b for b in _list_batches(self.spark, self.folder) if b != batch_id])
+
     def everything(self) -> DataFrame:
         return self._read(_list_batches(self.spark, self.folder))
 

@@ -30,3 +30,10 @@ def test_day_filters_reach_the_scan(spark, small_tables):
     plan = _plan(reporting.daily_kpis(spark, small_tables))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
     assert "ReadSchema: struct<backoffice_status:string,backoffice_at:timestamp>" in plan
+
+
+@pytest.mark.parametrize("name", ["sla_breaches", "queue_depth", "daily_kpis", "agent_stats", "agent_snapshot"])
+def test_lead_states_are_filtered_in_the_scan(spark, small_tables, name):
+    plan = _plan(getattr(reporting, name)(spark, small_tables))
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
+    assert any("EqualTo(estado" in line or "In(estado" in line for line in pushed)

@@ -10,6 +10,8 @@ from leadflow.functions.times import SNAPSHOT_AS_OF
 from leadflow.operators import backoffice as bo
 from leadflow.operators import catalog as cat
 from leadflow.operators import records as rc
+from leadflow.plans import sales_jobs
+from leadflow.sources.live import LiveTables
 from leadflow.sources.tables import read_table
 from tests import models
 from tests.builders import T0, at, table
@@ -71,6 +73,29 @@ def test_times_need_a_date(spark):
     rows = [(1, T0, "sale", payload % ('"m"', '"2026-11-02T10:30:00Z"')), (2, T0, "sale", payload % (7, '"10:30"'))]
     records = spark.createDataFrame(rows, RECORDS)
     assert {r.seq: r.bad_fields for r in rc.validate_records(records).collect()} == {1: [], 2: ["fecha"]}
+    typed = rc.typed_records(records, "sale").first()
+    assert (typed.producto, typed.tipo_venta, typed.venta_plan) == ("1290.50", "1883.0", "1e3")  # as written
+
+
+def test_numbers_keep_their_digits_beside_texts_that_look_like_them(spark):
+    payload = r'{"notas": "\"message_id\": 5, {", "message_id": 7e1, "linea": 99123456.0, "x": [1.0]}'
+    records = spark.createDataFrame([(1, T0, "lead", payload)], RECORDS)
+    typed = rc.typed_records(records, "lead").first()
+    assert (typed.message_id, typed.linea, typed.notas) == ("7e1", "99123456.0", '"message_id": 5, {')
+    assert rc.record_key(records, "message_id").first().message_id == "7e1"
+
+
+def test_later_manual_sales_of_a_new_lead_move_its_time(spark, tmp_path):
+    body = '{"message_id": "%s", "agente": "a", "producto": "porta", "tipo_venta": "VENTA", "cliente_nombre": "Ana"}'  # made up
+    table(spark, "leads", [{"message_id": "old", "estado": "NUEVO", "nombre": "keep"}]).write.parquet(str(tmp_path / "leads.parquet"))
+    table(spark, "ventas", []).write.parquet(str(tmp_path / "ventas.parquet"))
+    rows = [(1, at(minutes=1), "manual_sale", body % "new"), (2, at(minutes=2), "manual_sale", body % "old"), (3, at(minutes=5), "manual_sale", body % "new")]
+    spark.createDataFrame(rows, RECORDS).write.parquet(str(tmp_path / "api_records.parquet"))
+    live = LiveTables(spark, str(tmp_path / "live"), str(tmp_path))
+    outcomes = {r.seq: r.lead_outcome for r in live.run(sales_jobs.register_manual_sales).collect()}
+    assert outcomes == {1: "inserted", 2: "updated", 3: "updated"} and live.read("ventas").count() == 3
+    minutes = lambda r: (r.updated_at - T0.replace(tzinfo=None)).total_seconds() / 60
+    assert {r.message_id: (r.estado, r.nombre, minutes(r)) for r in live.read("leads").collect()} == {"new": ("Venta", "Ana", 5), "old": ("Venta", "keep", 2)}
 
 
 def test_upsert_last_wins_first_keeps_origin(spark):

@@ -115,4 +115,4 @@ def test_alerts_fire_once_when_their_time_has_come(spark, tmp_path):
     assert run(5) == []
     table(spark, "leads", [lead("answered", "CERRADO") | {"updated_at": at(minutes=9)}]).write.mode("append").parquet(f"{source}/leads.parquet")
     assert run(60) == [("stuck", "slow")]
-    assert run(60) == run(70) == [("stuck", "slow")]
+    assert run(60) == run(70) == run(50) == run(20) == [("stuck", "slow")]
