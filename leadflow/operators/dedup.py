@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.phones import matchable, phone_key
 from leadflow.functions.times import MICROS_PER_SECOND, minus_seconds, ts_lit
-from leadflow.operators.ordering import running_total, with_position, with_previous
+from leadflow.operators.ordering import running_aggregates, running_total, with_position
 from leadflow.sources.tables import materialize
 
 
@@ -164,9 +164,8 @@ def suppress_repeat_sales(sales: DataFrame, seconds: float = 60, phone: str = "c
         F.col(key).alias("_id"), "agente", "phone_key", "matchable",
         F.unix_micros(F.col(arrival)).alias("_t"))
     order = [F.col("_t"), F.col("_id")]
-    prev = with_previous(cand, order, ["agente", "phone_key"], ["_t"])
-    starts = prev.withColumn("_start", (F.col("prev__t").isNull()
-                                        | (F.col("_t") - F.col("prev__t") >= window_us)).cast("int"))
+    prev = running_aggregates(cand, order, ["agente", "phone_key"], [("_prev", F.col("_t"), "max_before")])
+    starts = prev.withColumn("_start", F.coalesce(F.col("_t") - F.col("_prev") >= window_us, F.lit(True)).cast("int"))
     bursts = running_total(starts, order, "_burst", F.col("_start"), ["agente", "phone_key"])
     named = bursts.withColumn("_gk", F.concat_ws("\u0001", "agente", "phone_key", F.col("_burst").cast("string")))
     several = named.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_gk")

@@ -20,10 +20,14 @@ NEW, OPEN, FOLLOW_UP, CLOSED, SOLD = "NUEVO", "ASIGNADO", "SEGUIMIENTO", "CERRAD
 PENDING_LOAD = "Pendiente de carga"
 
 
+def waiting(leads: DataFrame) -> DataFrame:
+    """Queued leads nobody owns."""
+    return leads.filter((F.col("estado") == NEW) & F.col("agente").isNull())
+
+
 def free_queue(leads: DataFrame) -> DataFrame:
     """Queued leads nobody owns, oldest mail first (NULL mail times last): the allocation queue."""
-    queued = leads.filter((F.col("estado") == NEW) & F.col("agente").isNull())
-    ranked = with_position(queued.select("message_id", "fecha_gmail"),
+    ranked = with_position(waiting(leads).select("message_id", "fecha_gmail"),
                            [F.col("fecha_gmail").asc_nulls_last(), F.col("message_id")])
     return ranked.select("position", "message_id", "fecha_gmail")
 
