@@ -26,6 +26,8 @@ NGRAM = 5
 SIMILAR = 75
 #: N-grams that one task counts, and fragments in which the overlap of a pair is counted.
 FRAGMENT_NGRAMS, PAIR_FRAGMENTS = 4_000_000, 4
+#: Sets whose sizes differ by less than this factor may wait together for larger ones.
+SIZE_BAND = 1.05
 #: Owner of an n-gram that several sets of one batch have.
 _SEVERAL = np.int64(-1)
 
@@ -191,14 +193,28 @@ def link_sets(rows: DataFrame, near: DataFrame) -> DataFrame:
 
     # Then all pairs that a shared n-gram could still link, unless both are in one component.
     marked = prefix.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    more = verified(open_pairs(marked), sets).checkpoint()
+    return label_components(links.unionByName(more))
+
+
+def open_pairs(marked: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets with different labels that a shared n-gram of their prefixes could still link.
+
+    How much of a set stands behind an n-gram bounds the size of sets that it can be similar to. So the
+    smaller set of a pair waits under its n-gram and its own size, and the larger asks only for sizes that
+    it could link with. Pages that share a template, but not enough of it, never meet.
+    """
     mixed = marked.groupBy("ngram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_ = marked.join(mixed.select("ngram"), "ngram")
-    a, b = open_.alias("a"), open_.alias("b")
-    apart = (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.label") < F.col("b.label"))
+    most = F.floor((100 + SIMILAR) * (1 + F.col("n") - F.col("place")) / SIMILAR) - F.col("n")
+    open_ = marked.join(mixed.select("ngram"), "ngram").withColumn("most", most)
+    band = lambda size: F.floor(F.log(size) / F.log(F.lit(SIZE_BAND)))
+    least = F.ceil(SIMILAR * F.col("n") / 100)
+    waits = open_.where("most >= n").withColumn("band", band(F.col("n"))).alias("a")
+    asks = open_.where(F.col("most") >= least).withColumn("band", F.explode(F.sequence(band(least), band(F.least("n", "most"))))).alias("b")
+    apart = (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label"))
+    apart &= F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id")
     apart &= may_link(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
-    left = a.join(b, apart).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    more = verified(left, sets).checkpoint()
-    return label_components(links.unionByName(more))
+    return waits.join(asks, apart).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def may_link(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:

@@ -54,5 +54,15 @@ def test_equals_all_pairs(spark, monkeypatch, fragment):
     assert sorted(map(tuple, ngram_join.components(docs).collect()), key=order) == sorted(plain(rows), key=order)
 
 
+def test_pages_of_one_template_never_meet(spark):
+    """A template of 160 n-grams in pages of 196 to 204: too little to link them, yet part of every prefix."""
+    pages = [(gram, page, 196 + page % 9, 37 + page % 9 + gram, page) for page in range(300) for gram in range(6)]
+    marked = spark.createDataFrame(pages, "ngram long, set_id long, n long, place long, label long")
+    assert ngram_join.open_pairs(marked).count() == 0
+    # With 190 of about 200 in common all pairs may link.
+    marked = marked.selectExpr("ngram", "set_id", "n", "place - 30 as place", "label").where("set_id < 40")
+    assert ngram_join.open_pairs(marked).count() == 40 * 39 // 2
+
+
 def test_no_rows(spark):
     assert ngram_join.components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
