@@ -7,6 +7,7 @@ for the same text wins. Only letters and the gaps between words count.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ SAMPLE_CHARS, SAMPLE_TEXTS = 24_000, 48
 #: The most frequent letters have a code of their own, others share the rest.
 OWN_CODES, CODES = 96, 128
 GAP, PAD = 0, 1
+#: Gaps that a state of an automaton tries before those are given up.
+TRIES = 10
 #: Texts are read in lanes of so many characters side by side; a phrase ends with its lane.
 LANE = 512
 #: Sharpness of the score: a language with half the phrases gets 2**SHARPNESS times the weight.
@@ -54,11 +57,24 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
     return add_columns(docs, text, "lang_pred string, score double", lambda texts: predict(texts, parts))
 
 
-def suffix_automaton(codes: list[int]) -> np.ndarray:
-    """[state, code]: the next state times CODES; with bit 31, a new phrase begins with this code.
+@dataclass(frozen=True)
+class Automaton:
+    """Steps of a sample's suffix automaton, packed: that of state s by code c stands at s + c if its owner is s."""
 
-    The last state is the one to start from, and that after a code which the sample lacks.
-    """
+    owners: np.ndarray
+    targets: np.ndarray
+    first: np.ndarray  # by code: the state after a phrase's first code
+    start: int  # where every code begins a phrase, as after a code which the sample lacks
+
+    def step(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and whether a new phrase begins with these codes."""
+        at = states + codes
+        new = self.owners.take(at) != states
+        return np.where(new, self.first.take(codes), self.targets.take(at)), new
+
+
+def suffix_steps(codes: list[int]) -> list[dict[int, int]]:
+    """By state of the suffix automaton of codes: the next state by code."""
     links, lengths, steps, last = [-1], [0], [{}], 0
     for code in codes:
         new = len(steps)
@@ -79,17 +95,41 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
                 to = copy
             links[new] = to
         last = new
-    root = np.full(CODES, len(steps) * CODES, np.uint32)
-    root[list(steps[0])] = np.array(list(steps[0].values()), np.uint32) * CODES
-    table = np.tile(root | np.uint32(1 << 31), (len(steps) + 1, 1))
-    for state, own in enumerate(steps):
-        table[state, list(own)] = np.array(list(own.values()), np.uint32) * CODES
-    table[:, PAD] = np.arange(len(steps) + 1, dtype=np.uint32) * CODES
-    return table.ravel()
+    return steps
+
+
+def suffix_automaton(codes: list[int]) -> Automaton:
+    """The automaton of a sample. Every state steps to itself by PAD, so no two states have one place."""
+    steps = [*suffix_steps(codes), {}]
+    places, taken, free = [0] * len(steps), bytearray(CODES * (len(steps) + 2)), CODES
+    for state in sorted(range(len(steps)), key=lambda s: -len(steps[s])):
+        at, tries, offsets = free, 0, [code - PAD for code in steps[state]]
+        while True:
+            for offset in offsets:
+                if taken[at + offset]:
+                    break
+            else:
+                break
+            at, tries = taken.find(0, at + 1), tries + 1
+        places[state] = at - PAD
+        taken[at] = 1
+        for offset in offsets:
+            taken[at + offset] = 1
+        # Gaps that many states did not fit into stay empty.
+        free = taken.find(0, at if tries > TRIES else free)
+    size = max(places) + CODES
+    owners, targets, first = np.zeros(size, np.int32), np.zeros(size, np.int32), np.full(CODES, places[-1], np.int32)
+    for place, own in zip(places, steps):
+        owners[place + PAD] = targets[place + PAD] = place
+        for code, to in own.items():
+            owners[place + code], targets[place + code] = place, places[to]
+    for code, to in steps[0].items():
+        first[code] = places[to]
+    return Automaton(owners, targets, first, places[-1])
 
 
 @lru_cache(maxsize=2)
-def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _models(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Automaton]]:
     """Code by character, and an automaton for each sample; built once by each Python worker."""
     letters = np.array([c for c in range(0x110000) if chr(c).isalpha()])
     codes = np.zeros(0x110000, np.uint8)
@@ -112,7 +152,7 @@ def _codes(text: str, codes: np.ndarray) -> np.ndarray:
 
 def predict(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> list[pa.Array]:
     """The language and the score of each text."""
-    codes, tables = _models(samples)
+    codes, automata = _models(samples)
     read = [_codes(t or "", codes) for t in texts.to_pylist()]
     lanes = np.array([-(-len(c) // LANE) for c in read], np.int64)
     grid = np.full((lanes.sum(), LANE), PAD, np.uint8)
@@ -120,18 +160,18 @@ def predict(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> list[pa.Ar
     for c, n in zip(read, lanes.tolist()):
         flat[at : at + len(c)] = c
         at += n * LANE
-    columns = np.ascontiguousarray(grid.T).astype(np.uint32)
+    columns = np.ascontiguousarray(grid.T).astype(np.int32)
     ends = np.concatenate([[0], np.cumsum(lanes)])
-    phrases = np.zeros((len(tables), len(read)))
-    for k, table in enumerate(tables):
-        state, count = np.full(len(grid), len(table) - CODES, np.uint32), np.zeros(len(grid), np.uint32)
+    phrases = np.zeros((len(automata), len(read)))
+    for k, automaton in enumerate(automata):
+        state, count = np.full(len(grid), automaton.start, np.int32), np.zeros(len(grid), np.int64)
         for column in columns:
-            state = table[(state & 0x7FFFFFFF) + column]
-            count += state >> 31
+            state, new = automaton.step(state, column)
+            count += new
         sums = np.concatenate([[0], np.cumsum(count)])
         phrases[k] = sums[ends[1:]] - sums[ends[:-1]]
-    known = np.array([bool((c != GAP).any()) for c in read], bool) & bool(tables)
-    if not tables:
+    known = np.array([bool((c != GAP).any()) for c in read], bool) & bool(automata)
+    if not automata:
         return [pa.array(["und"] * len(read)), pa.array(np.zeros(len(read)))]
     best = phrases.argmin(0)
     ratio = phrases.min(0) / np.maximum(phrases, 1)

@@ -18,11 +18,11 @@ def test_automaton_finds_the_longest_phrases():
     for _ in range(30):
         sample = [pick.randrange(2, 5) for _ in range(pick.randrange(1, 60))]
         text = [pick.randrange(2, 6) for _ in range(80)]
-        table, found = language_id.suffix_automaton(sample), 0
-        state = len(table) - language_id.CODES
+        automaton, found = language_id.suffix_automaton(sample), 0
+        state = np.array([automaton.start])
         for code in text:
-            state = int(table[(state & 0x7FFFFFFF) + code])
-            found += state >> 31
+            state, new = automaton.step(state, np.array([code]))
+            found += int(new[0])
         inside = lambda part: any(sample[i : i + len(part)] == part for i in range(len(sample)))
         wanted, at = 0, 0
         while at < len(text):
@@ -54,3 +54,9 @@ def test_letters_of_all_planes_count_and_copies_do_not(spark):
     assert sorted(samples["en"].strip().split("\n")) == ["another text in it", "one text, many times over"]
     docs = spark.createDataFrame([("𠀁𠀂𠀃",), ("𝒷𝒸 𝒹𝑒",), ("🙂 12",)], "text string")
     assert {r.text: r.lang_pred for r in language_id.identify(docs, samples).collect()} == {"𠀁𠀂𠀃": "han", "𝒷𝒸 𝒹𝑒": "script", "🙂 12": "und"}
+
+
+def test_a_language_takes_little_memory():
+    pick = random.Random(3)
+    automaton = language_id.suffix_automaton([pick.choice(range(2, 30)) for _ in range(language_id.SAMPLE_CHARS)])
+    assert automaton.owners.nbytes + automaton.targets.nbytes < 2 << 20
