@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ FREQUENT, ENDINGS = 31, 64
 CLASSES = 1 + FREQUENT + ENDINGS
 #: Groups of classes, and classes in each.
 GROUPS, MEMBERS = 8, CLASSES // 8
-#: Rows of hashed features; the last one counts for every word.
-ROWS = 1 << 13
+#: Rows of hashed features for up to TOKENS tokens; eight times the tokens have twice the rows. The last one counts for every word.
+ROWS, TOKENS = 1 << 13, 1 << 26
 #: Tokens per gradient step, and its length.
 STEP_TOKENS, RATE = 1024, 0.5
 #: Words that make up over one in so many characters are frequent; all tasks know their counts.
@@ -34,8 +35,8 @@ COMMON_CHARS = 40_000
 FRAGMENT_BYTES = 16 << 20
 #: Summed weights of a choice stay within this, so that their exponentials are finite and above 0.
 MOST_WEIGHT = 60
-#: Pieces in which tasks hand over their weights.
-PIECES = 32
+#: Rows in each piece in which tasks hand over their weights, and tasks whose weights meet before those of others.
+PIECE_ROWS, TASKS = 256, 64
 _END = np.uint64(1)
 
 
@@ -119,14 +120,25 @@ def fragments_of(texts: DataFrame) -> tuple[int, int]:
     return max(1, -(-size // FRAGMENT_BYTES)), max(2, size // COMMON_CHARS)
 
 
+def rows_for(tokens: int) -> int:
+    """Rows of features to learn from so many tokens."""
+    doublings = max(0, int(tokens) // TOKENS).bit_length() - 1
+    return ROWS << max(0, doublings) // 3
+
+
+def rows_in(weights: np.ndarray) -> int:
+    return len(weights) // (GROUPS + CLASSES)
+
+
 def levels(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Views of all weights: [row, group], and [row * GROUPS + group, member]."""
-    return weights[: ROWS * GROUPS].reshape(-1, GROUPS), weights[ROWS * GROUPS :].reshape(-1, MEMBERS)
+    at = rows_in(weights) * GROUPS
+    return weights[:at].reshape(-1, GROUPS), weights[at:].reshape(-1, MEMBERS)
 
 
 def start_weights(tokens: np.ndarray) -> np.ndarray:
     """Weights by which each class is as likely as its tokens are frequent."""
-    weights = np.zeros(ROWS * (GROUPS + CLASSES), np.float32)
+    weights = np.zeros(rows_for(tokens.sum()) * (GROUPS + CLASSES), np.float32)
     groups, members = levels(weights)
     counts = (tokens + 1.0).reshape(GROUPS, MEMBERS)
     groups[-1] = np.log(counts.sum(1) / counts.sum())
@@ -168,16 +180,19 @@ def learned(texts: DataFrame, model: Model) -> Model:
                     step(weights, squares, features[at : at + STEP_TOKENS], classes[at : at + STEP_TOKENS])
                 seen += len(classes)
         if seen:
-            rows = np.split(weights * np.float64(seen), PIECES)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rows)), pa.int32()), pa.array([float(seen)] * len(rows)), _packed("f8", rows)], names=["part", "seen", "weights"]
-            )
+            own = TaskContext.get().partitionId() // TASKS
+            for part, piece in enumerate(np.split(weights, len(weights) // (PIECE_ROWS * (GROUPS + CLASSES)))):
+                columns = [pa.array([own], pa.int32()), pa.array([part], pa.int32()), pa.array([float(seen)]), _packed("f4", [piece])]
+                yield pa.RecordBatch.from_arrays(columns, names=["tasks", "part", "seen", "weights"])
 
     def mean(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "f8") for x in table.column("weights"))
-        return pa.table({"part": table.column("part")[:1], "weights": _packed("f4", [total / sum(table.column("seen").to_pylist())])})
+        seen = table.column("seen").to_pylist()
+        total = sum(np.frombuffer(w.as_py(), "f4") * np.float64(n) for w, n in zip(table.column("weights"), seen))
+        return pa.table({"part": table.column("part")[:1], "seen": [sum(seen)], "weights": _packed("f4", [total / sum(seen)])})
 
-    parts = texts.mapInArrow(learn, "part int, seen double, weights binary").groupBy("part").applyInArrow(mean, "part int, weights binary")
+    # First among so many tasks, then among those groups: no group grows with all tasks.
+    kinds = "part int, seen double, weights binary"
+    parts = texts.mapInArrow(learn, f"tasks int, {kinds}").groupBy("tasks", "part").applyInArrow(mean, kinds).groupBy("part").applyInArrow(mean, kinds)
     rows = [np.frombuffer(r.weights, "f4") for r in parts.orderBy("part").collect()]
     return Model(**(vars(model) | {"weights": np.concatenate(rows)}))
 
@@ -201,9 +216,10 @@ def contexts(hashes: np.ndarray, endings: np.ndarray, bounds: np.ndarray, model:
     one = np.append(_END, words[:-1])[: len(words)]
     two = np.append(_END, one[:-1])[: len(words)]
     two = np.where(one == _END, _END, two)
-    features = np.empty((len(words), 3), np.uint16)
+    rows = rows_in(model.weights)
+    features = np.empty((len(words), 3), np.uint16 if rows * GROUPS <= 1 << 16 else np.uint32)
     for column, key in enumerate((one * np.uint64(3), one * np.uint64(7) + two, two * np.uint64(5) + np.uint64(1))):
-        features[:, column] = ((mix(key) >> np.uint64(32)) * np.uint64(ROWS - 1)) >> np.uint64(32)
+        features[:, column] = ((mix(key) >> np.uint64(32)) * np.uint64(rows - 1)) >> np.uint64(32)
     return features, classes, common
 
 

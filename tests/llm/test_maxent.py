@@ -51,6 +51,17 @@ def test_classes_sum_to_one():
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_more_text_has_more_rows_and_small_groups(spark, monkeypatch):
+    assert [maxent.rows_for(maxent.TOKENS * n) // maxent.ROWS for n in (0, 1, 7, 8, 63, 64, 512)] == [1, 1, 1, 2, 2, 4, 8]
+    monkeypatch.setattr(maxent, "TASKS", 2)
+    monkeypatch.setattr(maxent, "TOKENS", 300)
+    docs = spark.createDataFrame(rows_of(random.Random(2)), "doc_id long, text string, learned boolean").repartition(5)
+    model = maxent.fit(docs.where("learned").select("text"))
+    assert maxent.rows_in(model.weights) == 4 * maxent.ROWS
+    held = maxent.score(docs, model, "learned").where("NOT learned").collect()
+    assert sum(r.score for r in held) > sum(r.base_score for r in held) + len(held) / 2
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, learned boolean")
     assert maxent.score(docs, maxent.fit(docs.select("text")), "learned").count() == 0
