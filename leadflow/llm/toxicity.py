@@ -11,24 +11,26 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.arrow_text import add_columns, per_text, text_bytes
+from leadflow.llm.arrow_text import add_columns, bound_batches, per_text, text_bytes
 from leadflow.session import checkpoint_root
 
-#: Rows of each label to learn from, texts for the character model with so many characters each.
-LABELLED_ROWS, MODEL_TEXTS, MODEL_CHARS = 6_000, 1_000, 2_000
-#: Labels that are joined to texts at all.
-LABELS = 40_000
+#: Most frequent words, and runs of three letters, that the character model holds.
+KNOWN_WORDS, KNOWN_THREES = 50_000, 200_000
 #: Words and word beginnings that the model may weigh, each in at least so many toxic texts.
 FEATURES, FEATURE_TEXTS = 4_000, 3
 BEGINNINGS = (4, 5, 6)
+#: Weight of the squared weights beside the mean loss.
+PENALTY = 1e-5
 
 #: Letters that a sign may stand for.
 READINGS = {
@@ -54,18 +56,53 @@ def character_model(texts: list[str]) -> Model:
 
     The words themselves follow with theirs, each after a blank.
     """
-    threes, twos = Counter(), Counter()
-    words = Counter(w for t in texts for w in _WORD.findall(t.lower()))
+    words = _words(texts)
+    return _costs(_threes(words), words, words.total())
+
+
+def _words(texts: list[str | None]) -> Counter[str]:
+    return Counter(w for t in texts if t for w in _WORD.findall(t.lower()))
+
+
+def _threes(words: dict[str, int]) -> Counter[str]:
+    """How often each letter follows the two before it."""
+    threes = Counter()
     for word, n in words.items():
         marked = f"^^{word}$"
         for k in range(len(marked) - 2):
             threes[marked[k : k + 3]] += n
-            twos[marked[k : k + 2]] += n
-    total = words.total() + 1
-    known = [(" " + w, -math.log(n / total)) for w, n in words.items() if len(w) <= LONGEST]
+    return threes
+
+
+def _costs(threes: dict[str, int], words: dict[str, int], total: int) -> Model:
+    twos = Counter()
+    for three, n in threes.items():
+        twos[three[:2]] += n
+    known = [(" " + w, -math.log(n / (total + 1))) for w, n in words.items() if len(w) <= LONGEST]
     return tuple(sorted([(t, -math.log(n / (twos[t[:2]] + 1))) for t, n in threes.items()] + known))
 
 
+def _counted(df: DataFrame, count: Callable[[pa.RecordBatch], Counter[str]]) -> DataFrame:
+    """The sums (item, n) of what count finds in all batches of df."""
+    bound_batches(df)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = count(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["item", "n"])
+
+    return df.mapInArrow(run, "item string, n long").groupBy("item").agg(F.sum("n").alias("n"))
+
+
+def learned_model(texts: DataFrame) -> Model:
+    """The character model of all rows of texts, a table of one column; Spark counts the words and letters."""
+    words = _counted(texts, lambda batch: _words(batch.column(0).to_pylist())).checkpoint()
+    threes = _counted(words, lambda batch: _threes(dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))))
+    most = lambda counts, size: {r.item: r.n for r in counts.orderBy(F.desc("n"), "item").limit(size).collect()}
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return _costs(most(threes, KNOWN_THREES), most(words.where(F.length("item") <= LONGEST), KNOWN_WORDS), total)
+
+
 @lru_cache(maxsize=2)
 def _reader(model: Model):
     """Two functions: one restores a disguised word, the other the words of a run without blanks."""
@@ -161,59 +198,52 @@ def features_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """docs with the labels of about LABELS keys, chosen by hash; so few fit into every task."""
-    share = F.pmod(F.xxhash64(key), F.lit(1_000_003)) / 1_000_003
-    return docs.join(F.broadcast(labels.where(share < LABELS / max(1, labels.count()))), key)
+def _labelled_features(batch: pa.RecordBatch) -> Iterator[tuple[int, set[str]]]:
+    """The label and the distinct features of each row of a batch with the columns label and words."""
+    for label, words in zip(batch.column("label").to_pylist(), batch.column("words").to_pylist()):
+        yield label, {f for w in words for f in features_of(w)}
+
+
+def _known_features(read: DataFrame, names: list[str]) -> DataFrame:
+    """Per row of read: label, and those of its features that are among names."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = set(names)
+        for batch in batches:
+            features = pa.array([sorted(found & known) for _, found in _labelled_features(batch)], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.float64()), features], ["label", "features"])
+
+    return read.mapInArrow(run, "label double, features array<string>")
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[Model, dict[str, float]]:
     """The character model, and the weights of features with the constant under ''.
 
-    Learns from up to about LABELLED_ROWS rows of each label (0 or 1), chosen by the hash of their
-    texts; rows without text or label are left out. What comes to the driver is bounded by the
-    constants of this module.
+    Learns from every row with a text and a label (0 or 1). Only the model comes to the driver, whose size
+    the constants of this module bound.
     """
     checkpoint_root(labelled.sparkSession)
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna().where("label in (0, 1)")
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna().where("label in (0, 1)").checkpoint()
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return (), {"": 20.0 if counts.get(1) else -20.0}
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = lambda n: share < F.when(F.col("label") == 1, n / counts[1]).otherwise(n / counts[0])
-    some = rows.where(chosen(MODEL_TEXTS)).select(F.left("text", F.lit(MODEL_CHARS)).alias("text")).limit(4 * MODEL_TEXTS)
-    model = character_model([r.text for r in some.collect()])
-
-    found = lambda texts: [pa.array([sorted({f for w in words for f in features_of(w)}) for words in words_of(texts, model)], pa.list_(pa.string()))]
-    sample = add_columns(rows.where(chosen(LABELLED_ROWS)), "text", "features array<string>", found).drop("text")
-    sample = sample.withColumn("n", F.monotonically_increasing_id()).checkpoint()
-    each = sample.select("n", "label", F.explode("features").alias("feature"))
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
+    model = learned_model(rows.select("text"))
+
+    found = lambda texts: [pa.array([sorted(words) for words in words_of(texts, model)], pa.list_(pa.string()))]
+    read = add_columns(rows, "text", "words array<string>", found).drop("text").checkpoint()
+    each = _counted(read, lambda batch: Counter(f"{label}{f}" for label, found in _labelled_features(batch) for f in found))
+    toxic, clean = [F.sum(F.when(F.left("item", F.lit(1)) == label, F.col("n")).otherwise(0)) for label in "10"]
     lead = F.log((toxic + 0.5) / (clean + 0.5)) * F.sqrt(toxic)
-    best = each.groupBy("feature").agg(toxic.alias("toxic"), lead.alias("lead")).where(F.col("toxic") >= FEATURE_TEXTS)
+    best = each.groupBy(F.substring("item", 2, 2**31 - 1).alias("feature")).agg(toxic.alias("toxic"), lead.alias("lead"))
+    best = best.where(F.col("toxic") >= FEATURE_TEXTS)
     names = [r.feature for r in best.orderBy(F.desc("lead"), "feature").limit(FEATURES).collect()]
-    known = sample.sparkSession.createDataFrame(list(enumerate(names)), "id int, feature string")
-    held = each.join(F.broadcast(known), "feature").groupBy("n").agg(F.collect_list("id").alias("ids"))
-    docs = sample.select("n", "label").join(held, "n", "left").orderBy("n").collect()
-    weights = logistic([r.ids or [] for r in docs], np.array([r.label for r in docs], float), len(names), counts)
-    return model, {"": float(weights[-1])} | {f: w for f, w in zip(names, weights[:-1].tolist()) if abs(w) > 1e-3}
-
-
-def logistic(docs: list[list[int]], labels: np.ndarray, size: int, counts: dict[int, int], rounds: int = 400) -> np.ndarray:
-    """Weights of features, then the constant, by gradient steps; labels weigh as often as they occur."""
-    row = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    column = np.array([i for d in docs for i in d], np.int64)
-    worth = np.where(labels == 1, counts[1] / max(1, labels.sum()), counts[0] / max(1, (1 - labels).sum()))
-    worth /= worth.sum()
-    weights, squares = np.zeros(size + 1), np.full(size + 1, 1e-8)
-    for _ in range(rounds):
-        total = np.bincount(row, weights[column], len(docs)) + weights[-1]
-        miss = worth * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels)
-        slope = np.append(np.bincount(column, miss[row], size), miss.sum())
-        slope[:-1] += 1e-5 * weights[:-1]
-        squares += slope**2
-        weights -= 0.5 * slope / np.sqrt(squares)
-    return weights
+    if not names:
+        return model, {"": math.log(counts[1] / counts[0])}
+    counter = CountVectorizerModel.from_vocabulary(names, inputCol="features", outputCol="vector", binary=True)
+    vectors = counter.transform(_known_features(read, names))
+    fitted = LogisticRegression(featuresCol="vector", regParam=PENALTY, standardization=False).fit(vectors.select("label", "vector"))
+    # Sums over tasks differ in their last digits from run to run; rounded weights don't.
+    weights = {f: round(w, 3) for f, w in zip(names, fitted.coefficients.toArray().tolist())}
+    return model, {"": round(fitted.intercept, 3)} | {f: w for f, w in weights.items() if w}
 
 
 def score(docs: DataFrame, fitted: tuple[Model, dict[str, float]], text: str = "text", to: str = "score") -> DataFrame:

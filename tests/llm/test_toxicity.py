@@ -1,5 +1,6 @@
 """Restored words and held-out accuracy on made-up texts, with an invented insult as the toxic word."""
 
+import math
 import random
 import time
 
@@ -32,6 +33,17 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert toxicity.score(docs.limit(0), fitted).count() == 0
 
 
+def test_learns_from_whole_texts_and_all_rows(spark):
+    """The insult is made up; it stands far behind in few of many texts."""
+    rows = spark.range(14_000).selectExpr(
+        "if(id % 2000 = 7, concat(repeat('river stone ', 300), 'gromblit'), 'river stone') as text", "int(id % 2000 = 7) as toxic")
+    model, weights = toxicity.fit(rows)
+    costs = dict(model)
+    assert costs[" gromblit"] == -math.log(7 / (7 * 601 + 2 * 13_993 + 1))
+    assert weights["gromblit"] > 1
+    assert model == toxicity.character_model([r.text for r in rows.collect()])
+
+
 def test_disguises_of_several_words_and_signs():
     """The texts are made up and disguised for the test."""
     model = toxicity.character_model(["you are a gromblit and an ass", "they are an orange table", "you are simple", "a bag of paper"] * 5)
