@@ -30,7 +30,7 @@ from leadflow.operators import dedup, intake
 from leadflow.operators import lifecycle as lc
 from leadflow.operators.agents import normalized_email
 from leadflow.session import snapshot_path
-from leadflow.sources.tables import read_table, table_path
+from leadflow.sources.tables import materialize, read_table, table_path
 from leadflow.streaming.state import BatchLog, Versioned, latest
 
 PRESENCE_GAP_SECONDS = 90
@@ -323,15 +323,17 @@ def stream_assignment(spark: SparkSession, tables: str, as_of: datetime | None =
         return (batch.filter(F.col("_src") == name).select(F.from_json("_row", schema, EXACT_TIMES).alias("r")).select("r.*"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Written once, as each of the steps below would read the feeds or ingest the mail again.
+        batch = materialize(spark, batch, "assignment_batch")
         cur_leads, cur_agents = leads.before(batch_id), agents.before(batch_id)
         events = rows(batch, "agent_events")
         cur_agents = ast.apply_heartbeats(cur_agents, events, "@ventas.example")
         _, changes = ast.set_agent_status(cur_agents, cur_leads, events)
-        cur_agents = ast.apply_status_changes(cur_agents, changes)
+        cur_agents = materialize(spark, ast.apply_status_changes(cur_agents, changes), "assignment_agents")
         _, inserted = intake.ingest_leads(cur_leads, rows(batch, "mail_messages"), at)
         cur_leads = cur_leads.unionByName(inserted)
         _, status = lc.apply_status_updates(cur_leads, rows(batch, "lead_updates"))
-        cur_leads = lc.apply_changes(cur_leads, status, lc.STATUS_COLUMNS)
+        cur_leads = materialize(spark, lc.apply_changes(cur_leads, status, lc.STATUS_COLUMNS), "assignment_leads")
         last = batch.agg(F.unix_micros(F.max("_ts"))).first()[0]
         when = at if last is None else min(EPOCH + timedelta(microseconds=last), at)
         pairs = al.assign_leads(cur_leads, cur_agents, when)
