@@ -88,7 +88,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
     labels = spark.read.parquet(f"{tables}/labels.parquet").dropna(subset=["doc_id", "toxic"])
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    fitted = toxicity.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    # Labels grow with the texts, so they aren't sent whole to every task; hashing them spares sorting the texts.
+    fitted = toxicity.fit(docs.where(~F.col("held_out")).join(labels.hint("shuffle_hash"), "doc_id"))
     scored = toxicity.score(docs, fitted)
     return scored.select("doc_id", "held_out", "score", toxicity.verdict(F.col("score")).alias("predicted"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.arrow_text import add_columns, bound_batches, per_text, text_bytes
-from leadflow.session import checkpoint_root
+from leadflow.sources.tables import materialize
 
 #: Most frequent words, and runs of three letters, that the character model holds.
 KNOWN_WORDS, KNOWN_THREES = 50_000, 200_000
@@ -47,6 +47,9 @@ _SPACED = re.compile(r"(?<![\w@$!|+])(?:[^\W\d_]|[01345789@$!|+])(?:[ .*_-]{1,2}
 _REPEATED = re.compile(r"(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _WORD = re.compile(r"[^\W\d_]+")
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+#: By byte: signs that may be letters, what may stand between letters set apart, and what may begin a letter.
+_SIGNS, _APART = (np.isin(np.arange(256), list(signs)) for signs in (b"01345789@$!|+", b" .*_-"))
+_BEGINS = _LETTER | (np.arange(256) >= 0x80)
 
 Model = tuple[tuple[str, float], ...]
 
@@ -82,22 +85,25 @@ def _costs(threes: dict[str, int], words: dict[str, int], total: int) -> Model:
     return tuple(sorted([(t, -math.log(n / (twos[t[:2]] + 1))) for t, n in threes.items()] + known))
 
 
-def _counted(df: DataFrame, count: Callable[[pa.RecordBatch], Counter[str]]) -> DataFrame:
-    """The sums (item, n) of what count finds in all batches of df."""
+def _counted(df: DataFrame, count: Callable[[pa.RecordBatch], list[Counter[str]]], names: Sequence[str] = ("n",)) -> DataFrame:
+    """Per item the sums of what count finds in all batches of df, one Counter for each of names."""
     bound_batches(df)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = count(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["item", "n"])
+            items = list(found[0] if len(found) == 1 else set().union(*found))
+            sums = [pa.array([each[item] for item in items], pa.int64()) for each in found]
+            yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), *sums], ["item", *names])
 
-    return df.mapInArrow(run, "item string, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    counts = df.mapInArrow(run, ", ".join(["item string", *(f"{n} long" for n in names)]))
+    return counts.groupBy("item").agg(*[F.sum(n).alias(n) for n in names])
 
 
 def learned_model(texts: DataFrame) -> Model:
     """The character model of all rows of texts, a table of one column; Spark counts the words and letters."""
-    words = _counted(texts, lambda batch: _words(batch.column(0).to_pylist())).checkpoint()
-    threes = _counted(words, lambda batch: _threes(dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))))
+    words = materialize(texts.sparkSession, _counted(texts, lambda batch: [_words(batch.column(0).to_pylist())]), "word_counts")
+    threes = _counted(words, lambda batch: [_threes(dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())))])
     most = lambda counts, size: {r.item: r.n for r in counts.orderBy(F.desc("n"), "item").limit(size).collect()}
     total = words.agg(F.sum("n")).first()[0] or 0
     return _costs(most(threes, KNOWN_THREES), most(words.where(F.length("item") <= LONGEST), KNOWN_WORDS), total)
@@ -156,9 +162,11 @@ def restored_words(text: str, repeated: bool, model: Model) -> list[str]:
     return _restored(text, repeated, *_reader(model))
 
 
-def _restored(text: str, repeated: bool, restore: Callable[[str], str], divide: Callable[[str], list[str]]) -> list[str]:
+def _restored(text: str, repeated: bool, restore: Callable[[str], str], divide: Callable[[str], list[str]],
+              signs: bool = True, apart: bool = True) -> list[str]:
+    """As `restored_words`; without `signs` or `apart` the text is known to hold none in words, or no letters set apart."""
     found, divided, end = [], [], 0
-    for m in _SIGN.finditer(text):
+    for m in _SIGN.finditer(text) if signs else ():
         if m.start() < end:
             continue
         begin, end = m.start(), m.end()
@@ -168,7 +176,7 @@ def _restored(text: str, repeated: bool, restore: Callable[[str], str], divide:
             end += 1
         if end - begin <= LONGEST:
             found.append(text[begin:end].strip(".,;:!?\"'()"))
-    for m in _SPACED.finditer(text):
+    for m in _SPACED.finditer(text) if apart else ():
         joined = re.sub(r"[ .*_-]", "", m[0])
         if not _WORD.search(joined):
             continue
@@ -181,27 +189,50 @@ def _restored(text: str, repeated: bool, restore: Callable[[str], str], divide:
     return [restore(w.lower()) for w in found] + divided
 
 
+def _disguises(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each text may hold signs in words, and letters set apart; true for all that do."""
+    chars = data[first := (data & 0xC0) != 0x80]  # the first byte of each character
+    signs, apart = np.zeros(len(chars), bool), np.zeros(len(chars) + 3, bool)
+    if len(chars) > 1:
+        sign, begins, between = _SIGNS[chars], _BEGINS[chars], _APART[chars]
+        ends = chars == ord("!")  # ends a sentence, unless a letter or sign follows
+        signs[:-1] = (sign[:-1] & begins[1:]) | (ends[:-1] & sign[1:])
+        signs[1:] |= sign[1:] & begins[:-1] & ~ends[1:]
+        apart[1 : len(chars) - 1] = between[:-2] & ~between[1:-1] & between[2:]
+    starts = np.concatenate([[0], np.cumsum(first)])[starts]
+    return per_text(signs, starts) > 0, per_text(apart[:-3] & (apart[2:-1] | apart[3:]), starts) > 0
+
+
 def words_of(texts: pa.Array, model: Model) -> list[set[str]]:
     """The distinct lower-case words of each text, restored ones included."""
     data, starts = text_bytes(texts)
     triple = np.zeros(len(data), bool)
     triple[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & _LETTER[data[2:]]
     repeated, reader = per_text(triple, starts) > 0, _reader(model)
-    return [
-        set(_WORD.findall(t.lower())).union(_restored(t, r, *reader)) if t else set()
-        for t, r in zip(texts.to_pylist(), repeated.tolist())
-    ]
+    signs, apart = _disguises(data, starts)
+    found = [set(_WORD.findall(t.lower())) if t else set() for t in texts.to_pylist()]
+    for i in np.flatnonzero(repeated | signs | apart).tolist():
+        found[i].update(_restored(texts[i].as_py(), repeated[i], *reader, signs[i], apart[i]))
+    return found
 
 
-def features_of(word: str) -> list[str]:
-    """The word, and its beginnings marked by a star."""
-    return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
+def features_of(words: set[str]) -> set[str]:
+    """The words, and their beginnings marked by a star."""
+    return words.union(*([w[:n] + "*" for w in words if len(w) >= n] for n in BEGINNINGS))
 
 
 def _labelled_features(batch: pa.RecordBatch) -> Iterator[tuple[int, set[str]]]:
     """The label and the distinct features of each row of a batch with the columns label and words."""
     for label, words in zip(batch.column("label").to_pylist(), batch.column("words").to_pylist()):
-        yield label, {f for w in words for f in features_of(w)}
+        yield label, features_of(set(words))
+
+
+def _by_label(batch: pa.RecordBatch) -> list[Counter[str]]:
+    """In how many clean and in how many toxic texts each feature stands."""
+    counts = [Counter(), Counter()]
+    for label, found in _labelled_features(batch):
+        counts[label].update(found)
+    return counts
 
 
 def _known_features(read: DataFrame, names: list[str]) -> DataFrame:
@@ -219,28 +250,26 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[
     """The character model, and the weights of features with the constant under ''.
 
     Learns from every row with a text and a label (0 or 1). Only the model comes to the driver, whose size
-    the constants of this module bound.
+    the constants of this module bound. Each step is written once, compressed, and read by the next ones.
     """
-    checkpoint_root(labelled.sparkSession)
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna().where("label in (0, 1)").checkpoint()
+    spark = labelled.sparkSession
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna().where("label in (0, 1)")
+    rows = materialize(spark, rows, "labelled_texts")
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return (), {"": 20.0 if counts.get(1) else -20.0}
     model = learned_model(rows.select("text"))
 
-    found = lambda texts: [pa.array([sorted(words) for words in words_of(texts, model)], pa.list_(pa.string()))]
-    read = add_columns(rows, "text", "words array<string>", found).drop("text").checkpoint()
-    each = _counted(read, lambda batch: Counter(f"{label}{f}" for label, found in _labelled_features(batch) for f in found))
-    toxic, clean = [F.sum(F.when(F.left("item", F.lit(1)) == label, F.col("n")).otherwise(0)) for label in "10"]
-    lead = F.log((toxic + 0.5) / (clean + 0.5)) * F.sqrt(toxic)
-    best = each.groupBy(F.substring("item", 2, 2**31 - 1).alias("feature")).agg(toxic.alias("toxic"), lead.alias("lead"))
-    best = best.where(F.col("toxic") >= FEATURE_TEXTS)
-    names = [r.feature for r in best.orderBy(F.desc("lead"), "feature").limit(FEATURES).collect()]
+    found = lambda texts: [pa.array([list(words) for words in words_of(texts, model)], pa.list_(pa.string()))]
+    read = materialize(spark, add_columns(rows, "text", "words array<string>", found).drop("text"), "labelled_words")
+    lead = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) * F.sqrt("toxic")
+    best = _counted(read, _by_label, ["clean", "toxic"]).where(F.col("toxic") >= FEATURE_TEXTS)
+    names = [r.item for r in best.orderBy(lead.desc(), "item").limit(FEATURES).collect()]
     if not names:
         return model, {"": math.log(counts[1] / counts[0])}
     counter = CountVectorizerModel.from_vocabulary(names, inputCol="features", outputCol="vector", binary=True)
-    vectors = counter.transform(_known_features(read, names))
-    fitted = LogisticRegression(featuresCol="vector", regParam=PENALTY, standardization=False).fit(vectors.select("label", "vector"))
+    vectors = materialize(spark, counter.transform(_known_features(read, names)).select("label", "vector"), "labelled_vectors")
+    fitted = LogisticRegression(featuresCol="vector", regParam=PENALTY, standardization=False).fit(vectors)
     # Sums over tasks differ in their last digits from run to run; rounded weights don't.
     weights = {f: round(w, 3) for f, w in zip(names, fitted.coefficients.toArray().tolist())}
     return model, {"": round(fitted.intercept, 3)} | {f: w for f, w in weights.items() if w}
@@ -265,8 +294,8 @@ def _weigher(items: tuple[tuple[str, float], ...]):
     heads = {f.rstrip("*")[: min(BEGINNINGS)] for f in weights if f}
 
     def total(words: set[str]) -> float:
-        found = {f for w in words if w[: min(BEGINNINGS)] in heads for f in features_of(w) if f in weights}
-        return sum(weights[f] for f in sorted(found))
+        found = features_of({w for w in words if w[: min(BEGINNINGS)] in heads})
+        return sum(weights[f] for f in sorted(found & weights.keys()))
 
     return total
 

@@ -4,7 +4,9 @@ import math
 import random
 import time
 
-from leadflow.llm import toxicity
+import pyarrow as pa
+
+from leadflow.llm import queries, toxicity
 
 PLAIN = ["table", "river", "stone", "window", "garden", "little", "morning", "paper", "orange", "simple"]
 DISGUISED = ["gr0mbl1t", "grrrromblit", "g r o m b l i t", "g.r.o.m.b.l.i.t", "GR0MBLIT!"]
@@ -54,6 +56,26 @@ def test_disguises_of_several_words_and_signs():
     assert read("1 2 3 4 5 and 10 + 4 = 14, well!") == []
 
 
+def test_texts_together_read_as_each_by_itself():
+    """Random characters, made up for the test, so that signs and lone letters stand in all places."""
+    pick = random.Random(3)
+    texts = ["".join(pick.choices("abé1@!. -_*日$", k=pick.randrange(16))) for _ in range(5_000)] + [None, "", "a", "a1", "g r o m"]
+    model = toxicity.character_model(["a gromblit and an ass"])
+    alone = [set(toxicity._WORD.findall((t or "").lower())) | set(toxicity.restored_words(t or "", "aaa" in (t or "") or "bbb" in (t or ""), model)) for t in texts]
+    assert toxicity.words_of(pa.array(texts), model) == alone
+
+
+def test_labels_are_not_sent_whole_to_every_task(spark, tmp_path, monkeypatch):
+    """Labels grow with the texts, so even few of them are dealt out by document."""
+    spark.createDataFrame([(k, "river stone") for k in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    learned = []
+    monkeypatch.setattr(toxicity, "fit", lambda labelled: learned.append(labelled) or ((), {"": 0.0}))
+    queries.document_toxicity(spark, str(tmp_path))
+    plan = learned[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_labels_of_one_kind_or_none(spark):
     docs = spark.createDataFrame([("a text", 0)], "text string, toxic int")
     assert toxicity.score(docs, toxicity.fit(docs)).first().score < 0.01
