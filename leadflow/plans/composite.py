@@ -20,6 +20,9 @@ from leadflow.operators.merge import overlay
 from leadflow.sources.tables import materialize, read_table, save_snapshot
 
 DOMAIN = "@ventas.example"
+#: Lead columns that replayed commands change after the upserts.
+REPLAYED = sorted({"agente", "agente_original", "fecha_asignacion", "seguimiento_tomado_por", "seguimiento_tomado_en",
+                   *lc.RELEASE_COLUMNS, *lc.CLOSE_COLUMNS, *lc.STATUS_COLUMNS})
 
 
 def _panel(df: DataFrame, name: str, key: str, position: str | None = None) -> DataFrame:
@@ -59,6 +62,8 @@ def command_log_replay(spark: SparkSession, tables: str, as_of: datetime | None
     releases, rescues, duplicate closures); call outcomes with the sales they
     carry; back-office commands; finally auto-assignment at `as_of`.  Each
     kind is applied in seq order over the state the previous step left.
+    Steps after the upserts pass on only the lead columns that they use; the
+    others join them again, by row, in the table that is written at the end.
     Returns the count of commands per (source, kind, outcome).
     """
     at = utc(as_of)
@@ -84,12 +89,14 @@ def command_log_replay(spark: SparkSession, tables: str, as_of: datetime | None
     sales = materialize(spark, rc.upsert_sales(sales, rc.typed_records(records, rc.SALE_KIND), at), "replay_sales_0")
     agents = materialize(spark, rc.upsert_agents(agents, rc.typed_records(records, rc.AGENT_KIND), at),
                          "replay_agents_0")
-    leads = materialize(spark, leads, "replay_leads_1")
+    whole = materialize(spark, leads.withColumn("_row", F.monotonically_increasing_id()), "replay_leads_0")
 
     kind = F.col("kind")
-    o, rows = lc.open_manual_leads(leads, actions.filter(kind == "open_manual"))
+    o, rows = lc.open_manual_leads(whole, actions.filter(kind == "open_manual"))
     note(o, "lead_actions", F.lit("open_manual"), F.col("outcome"))
-    leads = leads.unionByName(rows)
+    rows = materialize(spark, rows.withColumn("_row", -1 - F.monotonically_increasing_id()), "replay_manual_leads")
+    whole = whole.unionByName(rows)
+    leads = whole.select("_row", "message_id", "fecha_gmail", *REPLAYED)
     o, changes, stamps = al.apply_assignments(leads, actions.filter(kind.isin("assign", "assign_followup",
                                                                               "take_followup")))
     note(o, "lead_actions", F.col("kind"), F.col("outcome"))
@@ -134,7 +141,7 @@ def command_log_replay(spark: SparkSession, tables: str, as_of: datetime | None
     pairs = materialize(spark, al.assign_leads(leads, agents, at), "replay_pairs")
     leads = al.apply_lead_assignments(leads, pairs.select("message_id", "agente"), at)
     note(pairs, "allocation", F.lit("auto_assign"), F.lit("assigned"))
-    save_snapshot(spark, leads, "leads")
+    save_snapshot(spark, overlay(whole, leads, "_row", REPLAYED).drop("_row"), "leads")
     save_snapshot(spark, sales, "ventas")
     save_snapshot(spark, agents, "agents")
     out = outcomes[0]

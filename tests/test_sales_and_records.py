@@ -6,6 +6,8 @@ import random
 import re
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from leadflow.functions.times import SNAPSHOT_AS_OF
 from leadflow.operators import backoffice as bo
 from leadflow.operators import catalog as cat
@@ -210,3 +212,11 @@ def test_notifications(spark):
     assert out["s1"].subject == "Backoffice | Venta Nueva | Sin Nombre | S/P"
     assert out["s2"].subject == "Backoffice | Venta Nueva | Ana | Alta" and len(out["s2"].recipients) == 2
     assert out["s3"].recipients == ["backoffice@ventas.example"]
+
+
+def test_sale_upsert_reads_records_and_sales_once(spark):
+    sales = table(spark, "ventas", [{"id": "1", "message_id": "a", "producto": "x"}, {"id": "2", "producto": "y"}])
+    records = table(spark, "ventas", [{"message_id": "a", "producto": "z"}, {"message_id": "b", "producto": "w"}]).withColumn("seq", F.lit(1))
+    out = rc.upsert_sales(sales, records, at())
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert {(r.message_id, r.producto) for r in out.collect()} == {("a", "z"), (None, "y"), ("b", "w")}
