@@ -70,30 +70,49 @@ def flag_phone_duplicates(leads: DataFrame, hours: float = 24, normalize_stored:
                           "match_count")
 
 
-def flag_new_leads(stored: DataFrame, new: DataFrame, hours: float = 24, normalize_stored: bool = False,
-                   arrival: str = "created_at") -> DataFrame:
-    """`flag_phone_duplicates` for the rows of `new` only, against `stored` plus `new`.
+def _recent_history(stored: DataFrame, new: DataFrame, span: float, normalize_stored: bool, arrival: str) -> DataFrame:
+    """`new` leads (`fresh`) and the earlier ones that they may repeat, as rows of a phone timeline.
 
-    Only leads of the new rows' phone keys, created within `hours` before
+    Only leads of the new rows' phone keys, created within `span` seconds before
     the earliest new row up to the latest, take part, so the cost follows
     the new rows and their keys' recent history, not the whole table.
     """
-    span = hours * 3600
-    cols = ["message_id", "linea", arrival]
-    fresh = add_phone_keys(new.select(*cols), normalize_stored)
-    bounds = (fresh.filter(F.col("phone_key").isNotNull()).groupBy(F.col("phone_key").alias("_bk"))
+    part = lambda leads, fresh: add_phone_keys(leads.select("message_id", "linea", arrival), normalize_stored) \
+        .withColumn("fresh", F.lit(fresh))
+    bounds = (part(new, True).filter(F.col("phone_key").isNotNull()).groupBy(F.col("phone_key").alias("_bk"))
               .agg(F.min(arrival).alias("_lo"), F.max(arrival).alias("_hi")))
-    every = add_phone_keys(stored.select(*cols).unionByName(new.select(*cols)), normalize_stored)
-    context = every.join(bounds, (F.col("phone_key") == F.col("_bk"))
-                         & (F.col(arrival) > minus_seconds(F.col("_lo"), span)) & (F.col(arrival) <= F.col("_hi")))
-    rows = context.select(F.col("message_id").alias("rid"), "message_id", "phone_key", "matchable",
-                          F.col(arrival).alias("ts"))
+    context = part(stored, False).unionByName(part(new, True)).join(
+        bounds, (F.col("phone_key") == F.col("_bk"))
+        & (F.col(arrival) > minus_seconds(F.col("_lo"), span)) & (F.col(arrival) <= F.col("_hi")))
+    return context.select(F.col("message_id").alias("rid"), "message_id", "phone_key", "matchable",
+                          F.col(arrival).alias("ts"), "fresh")
+
+
+def flag_new_leads(stored: DataFrame, new: DataFrame, hours: float = 24, normalize_stored: bool = False,
+                   arrival: str = "created_at") -> DataFrame:
+    """`flag_phone_duplicates` for the rows of `new` only, against `stored` plus `new`."""
+    span = hours * 3600
+    rows = _recent_history(stored, new, span, normalize_stored, arrival)
     counted = window_matches(rows, span).select(F.col("message_id").alias("_cm"), "match_count")
+    fresh = add_phone_keys(new.select("message_id", "linea", arrival), normalize_stored)
     out = fresh.join(counted, F.col("message_id") == F.col("_cm"), "left")
     n = F.coalesce(F.col("match_count"), F.lit(0)).cast("long")
     return out.select("message_id", "phone_key", (n > 0).alias("flagged"), n.alias("match_count"))
 
 
+def repeated_new_leads(stored: DataFrame, new: DataFrame, hours: float = 24, normalize_stored: bool = False,
+                       arrival: str = "created_at") -> DataFrame:
+    """(message_id) of the new leads that `flag_new_leads` flags.
+
+    The latest matchable lead before a row tells whether any is recent enough, so nothing is counted.
+    """
+    span = hours * 3600
+    rows = _recent_history(stored, new, span, normalize_stored, arrival)
+    seen = running_aggregates(rows, [F.col("ts"), F.col("rid")], ["phone_key"],
+                              [("_seen", F.when(F.col("matchable"), F.col("ts")), "max_before")])
+    return seen.filter(F.col("fresh") & (F.col("_seen") > minus_seconds(F.col("ts"), span))).select("message_id")
+
+
 def phone_matches(leads: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
     """For each lead of the last `hours`, the other recent matchable leads sharing its phone key.
 

@@ -52,10 +52,10 @@ def ingest_leads(spark: SparkSession, tables: str, as_of: datetime | None = None
 
 
 def _phone_warnings(leads: DataFrame, inserted: DataFrame, outcomes: DataFrame) -> DataFrame:
-    flags = dedup.flag_new_leads(leads, inserted).select(F.col("message_id").alias("_w"), "flagged")
-    return (outcomes.join(flags, F.col("message_id") == F.col("_w"), "left")
+    repeats = dedup.repeated_new_leads(leads, inserted).select(F.col("message_id").alias("_w"))
+    return (outcomes.join(repeats, F.col("message_id") == F.col("_w"), "left")
             .select("mail_id", "received_at", "message_id", "outcome",
-                    F.when(F.col("outcome") == intake.INSERTED, F.coalesce(F.col("flagged"), F.lit(False)))
+                    F.when(F.col("outcome") == intake.INSERTED, F.col("_w").isNotNull())
                     .alias("phone_warning")))
 
 

@@ -38,16 +38,14 @@ def mail_key(mail_id: Column) -> Column:
     return F.concat(F.lit(KEY_PREFIX), F.base64(F.encode(mail_id, "UTF-8")))
 
 
-_PAIRS = (
-    "transform(filter(split(coalesce(body, ''), '[|][|]'), p -> instr(p, '=') > 0), "
-    "p -> named_struct("
-    "'k', lower(regexp_replace(substr(p, 1, instr(p, '=') - 1), '^[\\\\s\\\\u00a0]+|[\\\\s\\\\u00a0]+$', '')), "
-    "'v', regexp_replace(substr(p, instr(p, '=') + 1), '^[\\\\s\\\\u00a0]+|[\\\\s\\\\u00a0]+$', '')))"
-)
+# White space trimmed around keys and values: ASCII blanks, line breaks and the no-break space.
+_BLANKS = " \t\n\x0b\f\r\xa0"
 
 
-def _key_is(key: str):
-    return lambda p: p["k"] == F.lit(key)
+def _pair(part: Column) -> Column:
+    cut = F.instr(part, "=")
+    return F.struct(F.lower(F.btrim(F.substring(part, F.lit(1), cut - 1), F.lit(_BLANKS))).alias("k"),
+                    F.btrim(F.substring(part, cut + 1, F.length(part)), F.lit(_BLANKS)).alias("v"))
 
 
 def _parsed(mail: DataFrame, as_of: datetime) -> DataFrame:
@@ -58,12 +56,11 @@ def _parsed(mail: DataFrame, as_of: datetime) -> DataFrame:
     and an empty value is NULL.
     """
     distinct = mail.dropDuplicates(["id"]).select("id", "date", "body")
-    with_pairs = distinct.withColumn("_pairs", F.expr(_PAIRS))
-    fields = []
-    for key, col in MAIL_FIELDS:
-        hits = F.filter(F.col("_pairs"), _key_is(key))
-        value = F.try_element_at(hits, F.lit(-1))["v"]
-        fields.append(F.when(value != "", value).alias(col))
+    # The last part comes first, so the first place of a key is that of its last value.
+    parts = F.filter(F.split(F.coalesce("body", F.lit("")), "[|][|]"), lambda part: F.instr(part, "=") > 0)
+    with_pairs = distinct.withColumn("_pairs", F.reverse(F.transform(parts, _pair)))
+    value = lambda key: F.get("_pairs.v", F.array_position("_pairs.k", F.lit(key)).cast("int") - 1)
+    fields = [F.nullif(value(key), F.lit("")).alias(col) for key, col in MAIL_FIELDS]
     return with_pairs.select(
         mail_key(F.col("id")).alias("message_id"), F.col("id").alias("mail_id"), *fields,
         F.coalesce(F.col("date"), ts_lit(as_of)).alias("fecha_gmail"), "body")

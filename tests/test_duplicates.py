@@ -83,6 +83,8 @@ def test_new_leads_flags_equal_the_whole_table_flags(spark, tables):
     got = {r.message_id: r.match_count for r in dedup.flag_new_leads(stored, new).collect()}
     whole = {r.message_id: r.match_count for r in dedup.flag_phone_duplicates(leads).collect()}
     assert got and got == {k: whole[k] for k in got}
+    repeated = [r.message_id for r in dedup.repeated_new_leads(stored, new).collect()]
+    assert repeated and sorted(repeated) == sorted(k for k, n in got.items() if n)
 
 
 def test_long_bursts_equal_the_sequential_rule(spark, tables):

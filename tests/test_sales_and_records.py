@@ -37,6 +37,12 @@ def test_patch_clears_on_null_and_ignores_unknown_keys(spark):
     assert rows[0].backoffice_at == at(1).replace(tzinfo=None) and rows[0].bo_fecha_proceso is not None
 
 
+def test_commands_are_read_once_for_all_their_fields(spark):
+    cmds = table(spark, "sale_actions", [{"seq": 1, "event_ts": at(1), "actor": "bo", "kind": "patch", "message_id": "k"}])
+    for events in (bo.patch_events(cmds), bo.review_events(cmds)):
+        assert events._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+
+
 def test_review_then_patch_then_comment_in_seq_order(spark):
     sales = table(spark, "ventas", [{"id": "s1", "message_id": "k", "agente": "a@x"}])
     cmds = table(spark, "sale_actions", [
